@@ -107,14 +107,20 @@ def _chain(*rungs: tuple[str, Column]) -> tuple[Column, Column]:
     return value, source.otherwise(F.lit(rungs[-1][0]))
 
 
-def imputed_columns(with_sources: bool = False) -> list[Column]:
-    """The sixteen cleaned values of a record carrying its fill columns."""
+def fill_chains() -> dict[str, tuple[Column, Column]]:
+    """For each cleaned column, (value, source): the first non-NULL rung of
+    its fill chain over a record carrying its fill columns, and the rung's
+    name ('own', 'group', 'global' or 'default')."""
     c = F.col
     rating_rule = F.when(L.validate_energy_rating("energy_rating").isNotNull(),
                          L.condition_from_rating("energy_rating"))
-    chains: dict[str, tuple[Column, Column]] = {
+    own = F.lit("own")
+    return {
+        "listing_id": (c("listing_id"), own),
+        "property_type": (L.canonical_type("property_type"), own),
         "country": _chain(("own", L.clean_country("country")), ("group", c("lookup_country")),
                           ("default", F.lit(L.UNKNOWN_COUNTRY))),
+        "city": (L.clean_city("city"), own),
         "neighborhood": _chain(("own", L.clean_neighborhood("neighborhood")),
                                ("group", c("neighborhood_mode")),
                                ("default", F.lit(L.UNKNOWN_TEXT))),
@@ -140,12 +146,13 @@ def imputed_columns(with_sources: bool = False) -> list[Column]:
                                 ("group", c("energy_mode")),
                                 ("global", c("global_energy_mode"))),
     }
-    cols = [
-        c("listing_id"),
-        L.canonical_type("property_type").alias("property_type"),
-        chains["country"][0].alias("country"),
-        L.clean_city("city").alias("city"),
-    ] + [chains[name][0].alias(name) for name in CLEANED_COLUMNS[4:]]
+
+
+def imputed_columns(with_sources: bool = False) -> list[Column]:
+    """The sixteen cleaned values of a record carrying its fill columns,
+    plus ``<column>__source`` for the audited columns when asked."""
+    chains = fill_chains()
+    cols = [chains[name][0].alias(name) for name in CLEANED_COLUMNS]
     if with_sources:
         cols += [chains[name][1].alias(f"{name}__source") for name in AUDITED_COLUMNS]
     return cols

@@ -48,3 +48,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     )
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
+
+
+# Valuation date of the published tables (property age is counted to it).
+AS_OF_KEY = "spark.domusflow.asOf"
+DEFAULT_AS_OF = "2026-07-01"
+
+
+def as_of_date(spark: SparkSession):
+    import datetime as dt
+
+    return dt.date.fromisoformat(spark.conf.get(AS_OF_KEY, DEFAULT_AS_OF))

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 
@@ -46,7 +46,7 @@ FEED_FIELDS: list[tuple[str, object]] = [
 FEED_COLUMNS = [name for name, _ in FEED_FIELDS]
 NUMERIC_FEED_COLUMNS = ["surface_m2", "num_rooms", "num_bathrooms", "floor", "year_built"]
 
-LISTING_RAW = _schema(*FEED_FIELDS, ("load_timestamp", TimestampType()))
+LISTING_RAW = _schema(*FEED_FIELDS, ("load_timestamp", TimestampNTZType()))
 
 FEED_LINES = _schema(("file_name", StringType()), ("line_no", LongType()), ("line", StringType()))
 
@@ -70,14 +70,14 @@ DASHBOARD_FILTERS = _schema(
 )
 
 BRONZE_FEED = _schema(("file_name", StringType()), ("line_no", LongType()), *FEED_FIELDS,
-                      ("load_timestamp", TimestampType()))
+                      ("load_timestamp", TimestampNTZType()))
 
 QUARANTINE = _schema(
     ("file_name", StringType()),
     ("line_no", LongType()),
     ("line", StringType()),
     ("reason", StringType()),
-    ("load_timestamp", TimestampType()),
+    ("load_timestamp", TimestampNTZType()),
 )
 
 SILVER_LISTINGS = _schema(
