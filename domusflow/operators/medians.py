@@ -29,7 +29,7 @@ from domusflow.operators.joins import bounded
 DEFAULT_ACCURACY = 10_000
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL (NULL keys are groups)."""
     if not keys:
@@ -58,7 +58,7 @@ def _middle_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.first("_n").alias("_n"),
         F.min(F.when((k1 >= first) & (k1 <= last), F.col("_v"))).alias("_v1"),
         F.min(F.when((k2 >= first) & (k2 <= last), F.col("_v"))).alias("_v2"),
-    )
+    ).where(F.col("_n").isNotNull())  # a global aggregate of no rows yields one empty row
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: Column | str,
@@ -78,19 +78,19 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column | str,
     ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
     sketch, _ = bounded(sketch)
 
-    located = _join_on_keys(data, sketch, keys)
+    located = join_on_keys(data, sketch, keys)
     below = located.groupBy(*keys).agg(
         F.first("_n").alias("_n"),
         F.count(F.when(F.col("_v") < F.col("_lo"), True)).alias("_below"))
     window_rows = (located.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
                    .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    candidates = _join_on_keys(window_rows, below, keys)
+    candidates = join_on_keys(window_rows, below, keys)
     found = _middle_values(candidates, keys)
     good = found.where(F.col("_v1").isNotNull() & F.col("_v2").isNotNull())
 
     # Groups the bracket missed: exact pass over all their values.
-    missed = _join_on_keys(below, good.select(*keys), keys, "left_anti")
-    missed_rows = _join_on_keys(data, missed.select(*keys, "_n"), keys)
+    missed = join_on_keys(below, good.select(*keys), keys, "left_anti")
+    missed_rows = join_on_keys(data, missed.select(*keys, "_n"), keys)
     all_counts = (missed_rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"),
                                                         F.first("_n").alias("_n"))
                   .withColumn("_below", F.lit(0).cast("long")))

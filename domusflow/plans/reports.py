@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domusflow.operators.joins import bounded
-from domusflow.operators.medians import exact_median
+from domusflow.operators.medians import exact_median, join_on_keys
 
 PRICE_BIN_WIDTH = 50_000.0
 SURFACE_BIN_WIDTH = 25.0
@@ -65,19 +65,20 @@ def _with_all_scope(per_group: DataFrame, overall: DataFrame, group: str,
             .unionByName(per_group.select(F.lit(scope_name).alias("scope"), group, *cols)))
 
 
+def _medians_with_empty_groups(star: DataFrame, keys: list[str], value: str,
+                               median_name: str) -> DataFrame:
+    """Exact median of ``value`` per group, groups without a value included
+    (listings 0, median NULL)."""
+    groups = star.groupBy(*keys).agg(F.count(value).alias("listings"))
+    medians = exact_median(star.select(*keys, value), keys, value, median_name, "_n")
+    return join_on_keys(groups, medians.drop("_n"), keys, "left")
+
+
 def median_price_per_m2(star: DataFrame) -> DataFrame:
     """Exact median price per m² overall and per country."""
-    ratios = star.select("country", "price_per_m2")
-    per_country = exact_median(ratios, ["country"], "price_per_m2",
-                               "median_price_per_m2", "listings")
-    countries = star.select("country").distinct()
-    per_country = countries.join(per_country, countries["country"].eqNullSafe(
-        per_country["country"]), "left").select(
-        countries["country"], F.coalesce(per_country["listings"], F.lit(0)).alias("listings"),
-        per_country["median_price_per_m2"])
-    overall = exact_median(ratios, [], "price_per_m2", "median_price_per_m2", "listings")
-    overall = star.agg(F.lit(1).alias("_one")).join(overall, how="left").select(
-        F.coalesce("listings", F.lit(0)).alias("listings"), "median_price_per_m2")
+    per_country = _medians_with_empty_groups(star, ["country"], "price_per_m2",
+                                             "median_price_per_m2")
+    overall = _medians_with_empty_groups(star, [], "price_per_m2", "median_price_per_m2")
     return _with_all_scope(per_country, overall, "country", "country").select(
         "scope", "country", F.col("listings").cast("long").alias("listings"),
         "median_price_per_m2")

@@ -1,83 +1,41 @@
--- Silver listings stated directly in DuckDB SQL over the views listing_raw,
--- city_lookup and type_bounds, with as_of = 2026-07-01.  Used by the tests
--- as an independent statement of what build_silver returns.
-WITH prep AS (
-    SELECT r.*,
-        lower(trim(r.property_type, ' ')) AS type,
-        trim(r.city, ' ') AS city_key,
-        CASE WHEN r.year_built IS NULL OR isnan(r.year_built) THEN 'before-1990'
-             WHEN r.year_built >= 2020 THEN '2020+'
-             WHEN r.year_built >= 2010 THEN '2010-2019'
-             WHEN r.year_built >= 2000 THEN '2000-2009'
-             WHEN r.year_built >= 1990 THEN '1990-1999'
-             ELSE 'before-1990' END AS year_range,
-        lower(trim(r.heating_type, ' ')) AS heating_key,
-        CASE WHEN r.surface_m2 IS NULL OR isnan(r.surface_m2) THEN 'small'
-             WHEN r.surface_m2 > 150 THEN 'large'
-             WHEN r.surface_m2 > 100 THEN 'medium-large'
-             WHEN r.surface_m2 > 50 THEN 'medium'
-             ELSE 'small' END AS surface_range,
-        CASE WHEN r.surface_m2 IS NULL OR isnan(r.surface_m2) OR r.surface_m2 = 9999 THEN NULL
-             WHEN b.surface_min IS NOT NULL AND (r.surface_m2 < b.surface_min OR r.surface_m2 > b.surface_max) THEN NULL
-             ELSE r.surface_m2 END AS surface_ok,
-        CASE WHEN r.num_rooms IS NULL OR isnan(r.num_rooms) THEN NULL
-             WHEN b.room_cap IS NOT NULL AND r.num_rooms > b.room_cap THEN NULL
-             ELSE r.num_rooms END AS rooms_ok,
-        CASE WHEN regexp_full_match(trim(replace(r.price, ' EUR', ''), ' '),
-                                    '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-              AND isfinite(try_cast(trim(replace(r.price, ' EUR', ''), ' ') AS DOUBLE))
-             THEN try_cast(trim(replace(r.price, ' EUR', ''), ' ') AS DOUBLE) END AS price_parsed,
-        CASE WHEN r.neighborhood IS NOT NULL AND trim(r.neighborhood, ' ') <> ''
-             THEN lower(trim(r.neighborhood, ' ')) END AS neighborhood_vote,
-        CASE WHEN r.heating_type IS NOT NULL AND trim(r.heating_type, ' ') <> ''
-             THEN lower(trim(r.heating_type, ' ')) END AS heating_vote,
-        CASE WHEN r.energy_rating IS NOT NULL AND trim(r.energy_rating, ' ') <> ''
-              AND upper(trim(r.energy_rating, ' ')) <> 'UNKNOWN'
-             THEN upper(trim(r.energy_rating, ' ')) END AS rating_vote,
-        CASE WHEN lower(trim(r.parking, ' ')) IN ('yes', '1') THEN 'YES'
-             WHEN lower(trim(r.parking, ' ')) IN ('no', '0') THEN 'NO' END AS parking_vote
-    FROM listing_raw r
-    LEFT JOIN type_bounds b ON lower(trim(r.property_type, ' ')) = b.property_type
-),
-prep2 AS (
-    SELECT *, CASE WHEN price_parsed >= 1000 THEN price_parsed END AS price_ok FROM prep
-),
-nb AS (
+-- Silver listings stated in DuckDB SQL over the relation prep (raw_prepared.sql)
+-- and city_lookup, with as_of = 2026-07-01.
+WITH nb AS (
     SELECT city_key, v AS neighborhood_mode FROM (
         SELECT city_key, neighborhood_vote AS v, row_number() OVER (
             PARTITION BY city_key ORDER BY count(*) DESC, neighborhood_vote ASC) AS rn
-        FROM prep2 WHERE neighborhood_vote IS NOT NULL GROUP BY city_key, neighborhood_vote)
+        FROM prep WHERE neighborhood_vote IS NOT NULL GROUP BY city_key, neighborhood_vote)
     WHERE rn = 1
 ),
 heat AS (
     SELECT type, v AS heating_mode FROM (
         SELECT type, heating_vote AS v, row_number() OVER (
             PARTITION BY type ORDER BY count(*) DESC, heating_vote ASC) AS rn
-        FROM prep2 WHERE heating_vote IS NOT NULL GROUP BY type, heating_vote)
+        FROM prep WHERE heating_vote IS NOT NULL GROUP BY type, heating_vote)
     WHERE rn = 1
 ),
 energy AS (
     SELECT type, year_range, heating_key, v AS energy_mode FROM (
         SELECT type, year_range, heating_key, rating_vote AS v, row_number() OVER (
             PARTITION BY type, year_range, heating_key ORDER BY count(*) DESC, rating_vote ASC) AS rn
-        FROM prep2 WHERE rating_vote IS NOT NULL GROUP BY type, year_range, heating_key, rating_vote)
+        FROM prep WHERE rating_vote IS NOT NULL GROUP BY type, year_range, heating_key, rating_vote)
     WHERE rn = 1
 ),
 energy_global AS (
-    SELECT (SELECT rating_vote FROM prep2 WHERE rating_vote IS NOT NULL
+    SELECT (SELECT rating_vote FROM prep WHERE rating_vote IS NOT NULL
             GROUP BY rating_vote ORDER BY count(*) DESC, rating_vote ASC LIMIT 1) AS global_energy_mode
 ),
 parking AS (
     SELECT type, surface_range, v AS parking_mode FROM (
         SELECT type, surface_range, parking_vote AS v, row_number() OVER (
             PARTITION BY type, surface_range ORDER BY count(*) DESC, parking_vote ASC) AS rn
-        FROM prep2 WHERE parking_vote IS NOT NULL GROUP BY type, surface_range, parking_vote)
+        FROM prep WHERE parking_vote IS NOT NULL GROUP BY type, surface_range, parking_vote)
     WHERE rn = 1
 ),
 measures AS (
     SELECT type, round(avg(surface_ok)) AS type_avg_surface,
            median(rooms_ok) AS type_median_rooms, median(floor) AS type_median_floor
-    FROM prep2 GROUP BY type
+    FROM prep GROUP BY type
 ),
 fallback AS (
     SELECT avg(price_ok) AS avg_price,
@@ -85,7 +43,7 @@ fallback AS (
                            AND surface_m2 <> 9999 AND surface_m2 >= 10 THEN surface_m2 END)) AS avg_surface,
            median(num_rooms) AS median_rooms, median(num_bathrooms) AS median_bathrooms,
            median(year_built) AS median_year_built, median(floor) AS median_floor
-    FROM prep2
+    FROM prep
 ),
 dates AS (
     SELECT *,
@@ -107,7 +65,7 @@ dates AS (
                 lpad(regexp_extract(listing_date, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$', 2), 2, '0') || '-' ||
                 lpad(regexp_extract(listing_date, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$', 1), 2, '0') AS DATE) END
         ) AS date_parsed
-    FROM prep2
+    FROM prep
 ),
 cleaned AS (
     SELECT

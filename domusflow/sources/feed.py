@@ -62,11 +62,13 @@ def split_feed_lines(lines: DataFrame) -> DataFrame:
                                   F.lit(1))
     staged = staged.select("file_name", "line_no", "line", (quotes % 2 == 1).alias("_open"),
                            fields.alias("_fields"))
-    values = {name: _field_value(F.try_element_at("_fields", F.lit(i + 1)))
-              for i, name in enumerate(FEED_COLUMNS)}
+    # Unquote every field once, as one array expression, then pick fields.
     staged = staged.select("file_name", "line_no", "line", "_open",
                            F.size("_fields").alias("_n"),
-                           *[v.alias(f"f_{k}") for k, v in values.items()])
+                           F.transform("_fields", _field_value).alias("_values"))
+    staged = staged.select("file_name", "line_no", "line", "_open", "_n",
+                           *[F.try_element_at("_values", F.lit(i + 1)).alias(f"f_{name}")
+                             for i, name in enumerate(FEED_COLUMNS)])
 
     def bad_number(name: str) -> Column:
         v = F.col(f"f_{name}")
