@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domusflow.operators.joins import materialize
 from domusflow.plans.quality import silver_quality_report
 from domusflow.plans.silver import build_silver
 from domusflow.plans.star import (
@@ -51,7 +52,8 @@ def ingest_feed_lines(lines: DataFrame, warehouse: Warehouse | None = None,
     appended to ``bronze/feed_listings`` and bad lines to
     ``bronze/feed_quarantine``, each line at most once across runs."""
     load = F.lit(load_time or dt.datetime.now()).cast("timestamp_ntz")
-    split = split_feed_lines(lines)
+    # Parse once into reliable storage: both outputs and the result read it.
+    split = materialize(split_feed_lines(lines))
     good = typed_feed_rows(split, load)
     if warehouse is not None:
         warehouse.append_new(quarantined_lines(split, load), BRONZE, "feed_quarantine", FEED_KEY)

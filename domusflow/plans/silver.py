@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from domusflow.functions import listing as L
 from domusflow.operators.dedup import SortKey, first_per_key
-from domusflow.operators.joins import lookup_join
+from domusflow.operators.joins import bounded, lookup_join
 from domusflow.plans import statistics as S
 from domusflow.sources.schemas import CLEANED_COLUMNS, SILVER_COLUMNS
 
@@ -57,17 +57,23 @@ class FillStatistics:
 
 
 def fill_statistics(prep: DataFrame) -> FillStatistics:
+    """The fill tables, each stored once and marked for broadcast after a
+    row-count check.  The four modes come from one aggregation pass and one
+    stored table; the per-type measures from a second."""
+    modes, small = bounded(S.fill_modes(prep))
+    parts = S.split_fill_modes(modes)
+    if small:
+        parts = {name: F.broadcast(part) for name, part in parts.items()}
+    measures, _ = bounded(S.type_measures(prep).select(
+        "type", F.col("avg_surface").alias("type_avg_surface"),
+        F.col("median_rooms").alias("type_median_rooms"),
+        F.col("median_floor").alias("type_median_floor")))
     return FillStatistics(
-        neighborhood=S.neighborhood_mode(prep).select(
-            F.col("city").alias("city_key"), "neighborhood_mode"),
-        heating=S.heating_mode(prep).select("type", "heating_mode"),
-        energy=S.energy_mode(prep).select(
-            "type", "year_range", F.col("heating").alias("heating_key"), "energy_mode"),
-        parking=S.parking_mode(prep).select("type", "surface_range", "parking_mode"),
-        measures=S.type_measures(prep).select(
-            "type", F.col("avg_surface").alias("type_avg_surface"),
-            F.col("median_rooms").alias("type_median_rooms"),
-            F.col("median_floor").alias("type_median_floor")),
+        neighborhood=parts["neighborhood"],
+        heating=parts["heating"],
+        energy=parts["energy"],
+        parking=parts["parking"],
+        measures=measures,
         fallbacks=S.global_fallbacks(prep),
     )
 
@@ -75,15 +81,15 @@ def fill_statistics(prep: DataFrame) -> FillStatistics:
 def attach_group_stats(rows: DataFrame, stats: FillStatistics) -> DataFrame:
     """Per-city and per-type fills, by plain equality (NULL keys match
     nothing)."""
-    out = lookup_join(rows, stats.neighborhood, "city_key")
-    out = lookup_join(out, stats.heating, "type")
-    return lookup_join(out, stats.measures, "type")
+    out = rows.join(stats.neighborhood, "city_key", "left")
+    out = out.join(stats.heating, "type", "left")
+    return out.join(stats.measures, "type", "left")
 
 
 def attach_bucketed_stats(rows: DataFrame, stats: FillStatistics) -> DataFrame:
     """Rating mode by (type, era, heating) and parking mode by (type, band)."""
-    out = lookup_join(rows, stats.energy, ["type", "year_range", "heating_key"])
-    return lookup_join(out, stats.parking, ["type", "surface_range"])
+    out = rows.join(stats.energy, ["type", "year_range", "heating_key"], "left")
+    return out.join(stats.parking, ["type", "surface_range"], "left")
 
 
 def attach_global_stats(rows: DataFrame, stats: FillStatistics) -> DataFrame:

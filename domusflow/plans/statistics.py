@@ -83,6 +83,44 @@ def parking_mode(prep: DataFrame) -> DataFrame:
                       donor=_voted("parking_vote"))
 
 
+# The per-group modes the cleaning looks up: name -> (key columns, vote).
+FILL_MODES = {
+    "neighborhood": (["city_key"], "neighborhood_vote"),
+    "heating": (["type"], "heating_vote"),
+    "energy": (["type", "year_range", "heating_key"], "rating_vote"),
+    "parking": (["type", "surface_range"], "parking_vote"),
+}
+MODE_KEYS = ["k1", "k2", "k3"]
+
+
+def fill_modes(prep: DataFrame) -> DataFrame:
+    """All FILL_MODES in one pass over the raw rows: every row emits one
+    (mode, keys, vote) entry per mode it votes in, entries are counted per
+    (mode, keys, vote) with partial aggregation, and each (mode, keys) keeps
+    its top vote.  Columns: mode, k1, k2, k3 (unused keys NULL), value, votes."""
+    entries = []
+    for name, (keys, vote) in FILL_MODES.items():
+        padded = [F.col(k) for k in keys] + [F.lit(None).cast("string")] * (3 - len(keys))
+        entries.append(F.struct(F.lit(name).alias("mode"),
+                                *[c.alias(k) for c, k in zip(padded, MODE_KEYS)],
+                                F.col(vote).alias("value")))
+    votes = prep.select(F.explode(F.filter(F.array(*entries),
+                                           lambda e: e["value"].isNotNull())).alias("e"))
+    flat = votes.select("e.mode", *[f"e.{k}" for k in MODE_KEYS], "e.value")
+    return group_mode(flat, ["mode", *MODE_KEYS], "value", "value")
+
+
+def split_fill_modes(modes: DataFrame) -> dict[str, DataFrame]:
+    """One lookup table per mode, with its own key names and value column
+    ``<name>_mode``."""
+    out = {}
+    for name, (keys, _) in FILL_MODES.items():
+        out[name] = modes.where(F.col("mode") == name).select(
+            *[F.col(k).alias(key) for k, key in zip(MODE_KEYS, keys)],
+            F.col("value").alias(f"{name}_mode"))
+    return out
+
+
 def type_measures(prep: DataFrame) -> DataFrame:
     """Per type, in one aggregation: rounded mean plausible surface, median
     plausible rooms, median floor, each with its donor count.  Medians are

@@ -30,6 +30,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a table stored as fewer splits than the session has cores
+    (one Parquet row group, say) round-robin over the cores, so per-row work
+    runs in parallel.  Tables that already arrive in enough splits - every
+    large table - are returned unchanged, with no shuffle."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class ListingSource:
     """The tables of one feed root, read lazily with their declared schemas."""
 
@@ -42,11 +54,11 @@ class ListingSource:
 
     @property
     def listing_raw(self) -> DataFrame:
-        return self.table("listing_raw")
+        return spread_small_input(self.table("listing_raw"))
 
     @property
     def feed_lines(self) -> DataFrame:
-        return self.table("feed_lines")
+        return spread_small_input(self.table("feed_lines"))
 
     @property
     def city_lookup(self) -> DataFrame:
