@@ -62,12 +62,20 @@ def _stored_silver(spark: SparkSession, root: str) -> tuple[DataFrame, Warehouse
 
 
 def _stored_star(spark: SparkSession, root: str) -> tuple[DataFrame, St.Star]:
-    silver, warehouse = _stored_silver(spark, root)
-    return silver, R.store_star(silver, warehouse)
+    """Builds and stores silver and the star, always."""
+    return R.rebuild_star(_source(spark, root), Warehouse.for_source(spark, root),
+                          as_of_date(spark))
+
+
+def _current_star(spark: SparkSession, root: str) -> tuple[DataFrame, St.Star]:
+    """Silver and the star, reused from storage while the inputs are
+    unchanged."""
+    return R.current_star(_source(spark, root), Warehouse.for_source(spark, root),
+                          as_of_date(spark))
 
 
 def _star_view(spark: SparkSession, root: str) -> DataFrame:
-    _, star = _stored_star(spark, root)
+    _, star = _current_star(spark, root)
     return St.star_view(star)
 
 
@@ -393,18 +401,22 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 # --- gold ----------------------------------------------------------------------------
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
+    """Builds and stores the star; returns the stored dim_location."""
     return _stored_star(spark, root)[1].dim_location
 
 
 def dim_property(spark: SparkSession, root: str) -> DataFrame:
+    """Builds and stores the star; returns the stored dim_property."""
     return _stored_star(spark, root)[1].dim_property
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Builds and stores the star; returns the stored dim_date."""
     return _stored_star(spark, root)[1].dim_date
 
 
 def fact_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Builds and stores the star; returns the stored fact_listing."""
     return _stored_star(spark, root)[1].fact_listing
 
 
@@ -414,7 +426,7 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_star(spark, root)[1].fact_listing.select(
+    return _current_star(spark, root)[1].fact_listing.select(
         "listing_id", "location_key", "property_key", "date_key")
 
 
@@ -423,11 +435,11 @@ def star_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_key_integrity(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_key_integrity(_stored_star(spark, root)[1])
+    return Q.check_key_integrity(_current_star(spark, root)[1])
 
 
 def check_star_consistency(spark: SparkSession, root: str) -> DataFrame:
-    silver, star = _stored_star(spark, root)
+    silver, star = _current_star(spark, root)
     return Q.check_star_consistency(silver, star)
 
 

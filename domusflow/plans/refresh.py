@@ -74,9 +74,16 @@ def store_silver(source: ListingSource, warehouse: Warehouse, as_of: dt.date,
                  bronze: DataFrame | None = None) -> DataFrame:
     raw = bronze if bronze is not None else source.listing_raw
     silver = build_silver(raw, source.city_lookup, source.type_bounds, as_of)
+    forget_build(warehouse)
     return warehouse.replace(silver, SILVER, "silver_listings")
 
 
+def forget_build(warehouse: Warehouse) -> None:
+    """Mark the stored silver and gold as of unknown inputs."""
+    if warehouse.exists(GOLD, MANIFEST):
+        record_fingerprint(warehouse, "")
+
+
 def store_star(silver: DataFrame, warehouse: Warehouse) -> Star:
     """Write the three dimensions, then the fact keyed from the stored
     dimensions, so the fact's keys are exactly the published ones."""
@@ -87,6 +94,65 @@ def store_star(silver: DataFrame, warehouse: Warehouse) -> Star:
     return Star(location, prop, date, warehouse.replace(fact, GOLD, "fact_listing"))
 
 
+def input_fingerprint(source: ListingSource, as_of: dt.date, tables: list[str]) -> str:
+    """A fingerprint of the input tables' files: per table the number of
+    files and an order-independent hash of every file's path, size and
+    modification time, taken from Spark's file metadata column (no data
+    column is read), plus the valuation date and library version.  A
+    rewritten or added file changes it."""
+    import hashlib
+
+    from domusflow import __version__
+
+    parts = [__version__, as_of.isoformat()]
+    for name in tables:
+        files = source.raw_table(name).select(
+            F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"),
+            F.col("_metadata.file_modification_time").alias("t")).distinct()
+        stats = files.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64("p", "s", "t").cast("decimal(38,0)")).alias("h")).collect()[0]
+        parts.append(f"{name}:{stats['n']}:{stats['h']}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()
+
+
+MANIFEST = "_build_manifest"
+STAR_INPUTS = ["listing_raw", "city_lookup", "type_bounds"]
+
+
+def stored_fingerprint(warehouse: Warehouse) -> str | None:
+    if not warehouse.exists(GOLD, MANIFEST):
+        return None
+    rows = warehouse.read(GOLD, MANIFEST).collect()
+    return rows[0]["fingerprint"] if rows else None
+
+
+def record_fingerprint(warehouse: Warehouse, fingerprint: str) -> None:
+    warehouse.spark.createDataFrame([(fingerprint,)], "fingerprint string").write.mode(
+        "overwrite").parquet(warehouse.path(GOLD, MANIFEST))
+
+
+def current_star(source: ListingSource, warehouse: Warehouse,
+                 as_of: dt.date) -> tuple[DataFrame, Star]:
+    """Silver and the star built from listing_raw, reused from storage when
+    the inputs' fingerprint matches the stored build, else rebuilt."""
+    fingerprint = input_fingerprint(source, as_of, STAR_INPUTS)
+    if stored_fingerprint(warehouse) == fingerprint:
+        return warehouse.read(SILVER, "silver_listings", schemas.SILVER_LISTINGS), read_star(warehouse)
+    return rebuild_star(source, warehouse, as_of, fingerprint)
+
+
+def rebuild_star(source: ListingSource, warehouse: Warehouse, as_of: dt.date,
+                 fingerprint: str | None = None) -> tuple[DataFrame, Star]:
+    """Build and store silver and the star from listing_raw, then record
+    the inputs' fingerprint for later reuse."""
+    fingerprint = fingerprint or input_fingerprint(source, as_of, STAR_INPUTS)
+    silver = store_silver(source, warehouse, as_of)
+    star = store_star(silver, warehouse)
+    record_fingerprint(warehouse, fingerprint)
+    return silver, star
+
+
 def read_star(warehouse: Warehouse) -> Star:
     return Star(warehouse.read(GOLD, "dim_location", schemas.DIM_LOCATION),
                 warehouse.read(GOLD, "dim_property", schemas.DIM_PROPERTY),

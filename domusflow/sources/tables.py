@@ -9,6 +9,7 @@ a lazy DataFrame: only the columns a plan uses are read from the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from domusflow.sources import schemas
@@ -32,13 +33,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a table stored as fewer splits than the session has cores
-    (one Parquet row group, say) round-robin over the cores, so per-row work
-    runs in parallel.  Tables that already arrive in enough splits - every
-    large table - are returned unchanged, with no shuffle."""
+    (one Parquet row group, say) evenly over the cores, so per-row work runs
+    in parallel.  Rows are placed by the hash of their position in the file
+    scan, which is repeatable on a retry without the local sort a
+    round-robin repartition needs.  Tables that already arrive in enough
+    splits - every large table - are returned unchanged, with no shuffle."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
 
@@ -52,6 +55,10 @@ class ListingSource:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def raw_table(self, name: str) -> DataFrame:
+        """The table exactly as stored, never spread."""
+        return read_table(self.spark, self.root, name)
+
     @property
     def listing_raw(self) -> DataFrame:
         return spread_small_input(self.table("listing_raw"))
