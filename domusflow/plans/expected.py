@@ -16,9 +16,14 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Shared relations in dependency order: name -> (file, relations it reads).
+_STATS = ["neighborhood_mode", "heating_mode", "energy_mode", "energy_global_mode",
+          "parking_mode", "surface_mean_by_type", "rooms_median_by_type",
+          "floor_median_by_type", "global_stats"]
 _RELATIONS: dict[str, tuple[str, list[str]]] = {
     "prep": ("raw_prepared", []),
-    "silver": ("silver_listings", ["prep"]),
+    **{name: (name, ["prep"]) for name in _STATS},
+    "records": ("cleaned_records", ["prep", *_STATS]),
+    "silver": ("silver_listings", ["records"]),
     "dim_location": ("dim_location", ["silver"]),
     "dim_property": ("dim_property", ["silver"]),
     "dim_date": ("dim_date", ["silver"]),
@@ -40,17 +45,35 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "assign_surrogate_keys": ("city_keys", []),
     "mask_surface_outliers": ("masked_surfaces", ["prep"]),
     "mask_room_outliers": ("masked_rooms", ["prep"]),
-    "neighborhood_mode": ("neighborhood_mode", ["prep"]),
-    "heating_mode": ("heating_mode", ["prep"]),
-    "energy_mode": ("energy_mode", ["prep"]),
-    "energy_global_mode": ("energy_global_mode", ["prep"]),
-    "parking_mode": ("parking_mode", ["prep"]),
-    "surface_mean_by_type": ("surface_mean_by_type", ["prep"]),
-    "rooms_median_by_type": ("rooms_median_by_type", ["prep"]),
-    "floor_median_by_type": ("floor_median_by_type", ["prep"]),
-    "global_stats": ("global_stats", ["prep"]),
+    **{name: (name, ["prep"]) for name in _STATS},
     "top_value_per_group": ("top_type_per_city", ["prep"]),
-    "build_silver_listings": ("silver_listings", ["prep"]),
+    "build_silver_listings": ("silver_listings", ["records"]),
+    "parse_listing_dates": ("parsed_listing_dates", ["prep"]),
+    "normalize_text": ("normalized_text", []),
+    "impute_country": ("imputed_countries", ["records"]),
+    "impute_neighborhood": ("imputed_neighborhoods", ["records"]),
+    "impute_surface": ("imputed_surfaces", ["records"]),
+    "impute_rooms": ("imputed_rooms", ["records"]),
+    "impute_bathrooms": ("imputed_bathrooms", ["records"]),
+    "impute_floor": ("imputed_floors", ["records"]),
+    "impute_year_built": ("imputed_years", ["records"]),
+    "impute_price": ("imputed_prices", ["records"]),
+    "impute_condition": ("imputed_conditions", ["records"]),
+    "impute_heating": ("imputed_heating", ["records"]),
+    "impute_parking": ("imputed_parking", ["records"]),
+    "impute_energy_rating": ("imputed_energy_ratings", ["records"]),
+    "attach_group_stats": ("group_stats_per_record", ["prep", *_STATS]),
+    "attach_bucketed_stats": ("bucketed_stats_per_record", ["prep", *_STATS]),
+    "attach_global_stats": ("global_stats_per_record", ["prep", *_STATS]),
+    "deduplicate_listings": ("deduplicated_listings", ["silver"]),
+    "imputation_audit": ("imputation_sources", ["records"]),
+    "rejected_value_report": ("rejected_values", ["prep"]),
+    "bronze_load_profile": ("load_profile", ["prep"]),
+    "duplicate_conflicts": ("conflicting_duplicates", []),
+    "silver_quality_report": ("silver_assertions", ["silver"]),
+    "lookup_dimension_keys": ("dimension_keys", ["fact_listing"]),
+    "check_key_integrity": ("key_integrity", ["fact_listing"]),
+    "check_star_consistency": ("star_grain", ["fact_listing"]),
     "derive_property_age": ("property_ages", ["silver"]),
     "derive_price_per_m2": ("prices_per_m2", ["silver"]),
     "check_not_null": ("silver_null_counts", ["silver"]),

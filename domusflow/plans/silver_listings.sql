@@ -1,109 +1,7 @@
--- Silver listings stated in DuckDB SQL over the relation prep (raw_prepared.sql)
--- and city_lookup, with as_of = 2026-07-01.
-WITH nb AS (
-    SELECT city_key, v AS neighborhood_mode FROM (
-        SELECT city_key, neighborhood_vote AS v, row_number() OVER (
-            PARTITION BY city_key ORDER BY count(*) DESC, neighborhood_vote ASC) AS rn
-        FROM prep WHERE neighborhood_vote IS NOT NULL GROUP BY city_key, neighborhood_vote)
-    WHERE rn = 1
-),
-heat AS (
-    SELECT type, v AS heating_mode FROM (
-        SELECT type, heating_vote AS v, row_number() OVER (
-            PARTITION BY type ORDER BY count(*) DESC, heating_vote ASC) AS rn
-        FROM prep WHERE heating_vote IS NOT NULL GROUP BY type, heating_vote)
-    WHERE rn = 1
-),
-energy AS (
-    SELECT type, year_range, heating_key, v AS energy_mode FROM (
-        SELECT type, year_range, heating_key, rating_vote AS v, row_number() OVER (
-            PARTITION BY type, year_range, heating_key ORDER BY count(*) DESC, rating_vote ASC) AS rn
-        FROM prep WHERE rating_vote IS NOT NULL GROUP BY type, year_range, heating_key, rating_vote)
-    WHERE rn = 1
-),
-energy_global AS (
-    SELECT (SELECT rating_vote FROM prep WHERE rating_vote IS NOT NULL
-            GROUP BY rating_vote ORDER BY count(*) DESC, rating_vote ASC LIMIT 1) AS global_energy_mode
-),
-parking AS (
-    SELECT type, surface_range, v AS parking_mode FROM (
-        SELECT type, surface_range, parking_vote AS v, row_number() OVER (
-            PARTITION BY type, surface_range ORDER BY count(*) DESC, parking_vote ASC) AS rn
-        FROM prep WHERE parking_vote IS NOT NULL GROUP BY type, surface_range, parking_vote)
-    WHERE rn = 1
-),
-measures AS (
-    SELECT type, round(avg(surface_ok)) AS type_avg_surface,
-           median(rooms_ok) AS type_median_rooms, median(floor) AS type_median_floor
-    FROM prep GROUP BY type
-),
-fallback AS (
-    SELECT avg(price_ok) AS avg_price,
-           round(avg(CASE WHEN surface_m2 IS NOT NULL AND NOT isnan(surface_m2)
-                           AND surface_m2 <> 9999 AND surface_m2 >= 10 THEN surface_m2 END)) AS avg_surface,
-           median(num_rooms) AS median_rooms, median(num_bathrooms) AS median_bathrooms,
-           median(year_built) AS median_year_built, median(floor) AS median_floor
-    FROM prep
-),
-dates AS (
-    SELECT *,
-        coalesce(
-            CASE WHEN regexp_full_match(listing_date, '([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})') THEN try_cast(
-                regexp_extract(listing_date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 1) || '-' ||
-                lpad(regexp_extract(listing_date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 2), 2, '0') || '-' ||
-                lpad(regexp_extract(listing_date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 3), 2, '0') AS DATE) END,
-            CASE WHEN regexp_full_match(listing_date, '([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})') THEN try_cast(
-                regexp_extract(listing_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 3) || '-' ||
-                lpad(regexp_extract(listing_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 2), 2, '0') || '-' ||
-                lpad(regexp_extract(listing_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 1), 2, '0') AS DATE) END,
-            CASE WHEN regexp_full_match(listing_date, '([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})') THEN try_cast(
-                regexp_extract(listing_date, '^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$', 3) || '-' ||
-                lpad(regexp_extract(listing_date, '^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$', 2), 2, '0') || '-' ||
-                lpad(regexp_extract(listing_date, '^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$', 1), 2, '0') AS DATE) END,
-            CASE WHEN regexp_full_match(listing_date, '([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})') THEN try_cast(
-                regexp_extract(listing_date, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$', 3) || '-' ||
-                lpad(regexp_extract(listing_date, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$', 2), 2, '0') || '-' ||
-                lpad(regexp_extract(listing_date, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$', 1), 2, '0') AS DATE) END
-        ) AS date_parsed
-    FROM prep
-),
-cleaned AS (
-    SELECT
-        d.listing_id,
-        CASE WHEN d.type = 'apt' THEN 'apartment' ELSE d.type END AS property_type,
-        coalesce(nullif(trim(d.country, ' '), ''), cl.country, 'Unknown') AS country,
-        trim(d.city, ' ') AS city,
-        coalesce(d.neighborhood_vote, nb.neighborhood_mode, 'unknown') AS neighborhood,
-        coalesce(d.surface_ok, m.type_avg_surface, g.avg_surface) AS surface_m2,
-        coalesce(d.rooms_ok, round(m.type_median_rooms), round(g.median_rooms)) AS num_rooms,
-        coalesce(d.num_bathrooms, g.median_bathrooms) AS num_bathrooms,
-        coalesce(d.floor, m.type_median_floor, g.median_floor) AS floor,
-        coalesce(d.year_built, g.median_year_built) AS year_built,
-        coalesce(d.price_ok, g.avg_price) AS price,
-        coalesce(d.date_parsed, DATE '2022-01-01') AS listing_date,
-        coalesce(
-            nullif(array_to_string(list_transform(string_split(lower(trim(d.condition, ' ')), ' '),
-                                                  lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' '), ''),
-            CASE upper(trim(d.energy_rating, ' '))
-                WHEN 'A' THEN 'New' WHEN 'B' THEN 'New' WHEN 'C' THEN 'Good' WHEN 'D' THEN 'Renovated'
-                WHEN 'E' THEN 'Old' WHEN 'F' THEN 'Old' WHEN 'G' THEN 'Old' ELSE 'Good' END) AS condition,
-        coalesce(d.heating_vote, h.heating_mode, 'unknown') AS heating_type,
-        coalesce(d.parking_vote, p.parking_mode, 'NO') AS parking,
-        coalesce(CASE WHEN upper(trim(d.energy_rating, ' ')) IN ('A','B','C','D','E','F','G')
-                      THEN upper(trim(d.energy_rating, ' ')) END,
-                 e.energy_mode, eg.global_energy_mode) AS energy_rating
-    FROM dates d
-    LEFT JOIN city_lookup cl ON cl.city = d.city_key
-    LEFT JOIN nb ON nb.city_key = d.city_key
-    LEFT JOIN heat h ON h.type = d.type
-    LEFT JOIN measures m ON m.type = d.type
-    LEFT JOIN energy e ON e.type = d.type AND e.year_range = d.year_range AND e.heating_key = d.heating_key
-    LEFT JOIN parking p ON p.type = d.type AND p.surface_range = d.surface_range
-    CROSS JOIN fallback g
-    CROSS JOIN energy_global eg
-    WHERE d.listing_id IS NOT NULL
-),
-ranked AS (
+-- Silver listings: the first cleaned record per listing id (newest date,
+-- highest price, then every column ascending, NULLs last), with property age
+-- at 2026-07-01 and price per m² (DuckDB SQL over records).
+WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY
         listing_date DESC NULLS LAST, price DESC NULLS LAST,
         property_type ASC NULLS LAST, country ASC NULLS LAST, city ASC NULLS LAST,
@@ -111,7 +9,7 @@ ranked AS (
         num_bathrooms ASC NULLS LAST, floor ASC NULLS LAST, year_built ASC NULLS LAST,
         condition ASC NULLS LAST, heating_type ASC NULLS LAST, parking ASC NULLS LAST,
         energy_rating ASC NULLS LAST) AS rn
-    FROM cleaned
+    FROM records
 )
 SELECT listing_id, property_type, country, city, neighborhood, surface_m2, num_rooms,
        num_bathrooms, floor, year_built, price, listing_date, condition, heating_type,
