@@ -56,25 +56,33 @@ class FillStatistics:
     fallbacks: DataFrame      # one row of table-wide values
 
 
+GLOBAL_COLUMNS = ["avg_price", "avg_surface", "median_rooms", "median_bathrooms",
+                  "median_year_built", "median_floor"]
+
+
 def fill_statistics(prep: DataFrame) -> FillStatistics:
-    """The fill tables, each stored once and marked for broadcast after a
-    row-count check.  The four modes come from one aggregation pass and one
-    stored table; the per-type measures from a second."""
+    """The fill tables from two aggregation passes over the raw rows, each
+    stored once and marked for broadcast after a row-count check: every
+    mode (the table-wide rating mode included) from one pass, the per-type
+    measures and the table-wide fallbacks from a second (a rollup)."""
     modes, small = bounded(S.fill_modes(prep))
     parts = S.split_fill_modes(modes)
+    measures, small_measures = bounded(S.measures_with_totals(prep))
+    per_type = measures.where(~F.col("total")).select(
+        "type", "type_avg_surface", "type_median_rooms", "type_median_floor")
+    # The rollup has exactly one total row; the rating mode at most one row.
+    totals = measures.where(F.col("total")).select(*GLOBAL_COLUMNS)
+    fallbacks = totals.join(parts.pop("energy_global").select(
+        F.col("energy_global_mode").alias("global_energy_mode")), how="left")
     if small:
         parts = {name: F.broadcast(part) for name, part in parts.items()}
-    measures, _ = bounded(S.type_measures(prep).select(
-        "type", F.col("avg_surface").alias("type_avg_surface"),
-        F.col("median_rooms").alias("type_median_rooms"),
-        F.col("median_floor").alias("type_median_floor")))
     return FillStatistics(
         neighborhood=parts["neighborhood"],
         heating=parts["heating"],
         energy=parts["energy"],
         parking=parts["parking"],
-        measures=measures,
-        fallbacks=S.global_fallbacks(prep),
+        measures=F.broadcast(per_type) if small_measures else per_type,
+        fallbacks=fallbacks,
     )
 
 

@@ -89,6 +89,7 @@ FILL_MODES = {
     "heating": (["type"], "heating_vote"),
     "energy": (["type", "year_range", "heating_key"], "rating_vote"),
     "parking": (["type", "surface_range"], "parking_vote"),
+    "energy_global": ([], "rating_vote"),
 }
 MODE_KEYS = ["k1", "k2", "k3"]
 
@@ -112,7 +113,7 @@ def fill_modes(prep: DataFrame) -> DataFrame:
 
 def split_fill_modes(modes: DataFrame) -> dict[str, DataFrame]:
     """One lookup table per mode, with its own key names and value column
-    ``<name>_mode``."""
+    ``<name>_mode`` (at most one row for the keyless global mode)."""
     out = {}
     for name, (keys, _) in FILL_MODES.items():
         out[name] = modes.where(F.col("mode") == name).select(
@@ -121,6 +122,32 @@ def split_fill_modes(modes: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+def _plain_surface() -> F.Column:
+    s = F.col("surface_m2")
+    return F.when(s.isNotNull() & ~F.isnan(s) & (s != L.SURFACE_SENTINEL)
+                  & (s >= L.MIN_GLOBAL_SURFACE), s)
+
+
+def measures_with_totals(prep: DataFrame) -> DataFrame:
+    """The per-type measures and the table-wide fallbacks in one pass:
+    ``rollup('type')`` yields one row per type (``total`` false) and one
+    grand-total row (``total`` true), each with every aggregate; the
+    per-type rows are read for the type columns, the total row for the
+    table-wide ones."""
+    return prep.rollup("type").agg(
+        (F.grouping_id() == 1).alias("total"),
+        L.round_half_up(F.avg("surface_ok")).alias("type_avg_surface"),
+        F.median("rooms_ok").alias("type_median_rooms"),
+        F.median("floor").alias("type_median_floor"),
+        F.avg("price_ok").alias("avg_price"),
+        L.round_half_up(F.avg(_plain_surface())).alias("avg_surface"),
+        F.median("num_rooms").alias("median_rooms"),
+        F.median("num_bathrooms").alias("median_bathrooms"),
+        F.median("year_built").alias("median_year_built"),
+        F.median("floor").alias("median_floor"),
+    )
+
+
 def type_measures(prep: DataFrame) -> DataFrame:
     """Per type, in one aggregation: rounded mean plausible surface, median
     plausible rooms, median floor, each with its donor count.  Medians are
@@ -154,12 +181,9 @@ def floor_median_by_type(prep: DataFrame) -> DataFrame:
 
 def global_stats(prep: DataFrame) -> DataFrame:
     """Exactly one row of table-wide fallbacks; type bounds do not apply."""
-    s = F.col("surface_m2")
-    plain_surface = F.when(s.isNotNull() & ~F.isnan(s) & (s != L.SURFACE_SENTINEL)
-                           & (s >= L.MIN_GLOBAL_SURFACE), s)
     return prep.agg(
         F.avg("price_ok").alias("avg_price"),
-        L.round_half_up(F.avg(plain_surface)).alias("avg_surface"),
+        L.round_half_up(F.avg(_plain_surface())).alias("avg_surface"),
         F.median("num_rooms").alias("median_rooms"),
         F.median("num_bathrooms").alias("median_bathrooms"),
         F.median("year_built").alias("median_year_built"),

@@ -90,3 +90,15 @@ def test_star_keys_and_kpis(inputs):
     assert kpis["listings"] == 6
     assert round(kpis["avg_price"], 2) == 283333.33
     assert kpis["avg_surface"] == 216.0
+
+
+def test_no_usable_rating_keeps_rows(inputs, spark):
+    _, cities, bounds = inputs
+    raw_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                           for f in schemas.LISTING_RAW.fields if f.name != "load_timestamp")
+    no_ratings = [r[:15] + (v,) for r, v in zip(RAW, ["UNKNOWN", None, "", " unknown "] * 2)]
+    silver = build_silver(spark.createDataFrame(no_ratings, raw_schema), cities, bounds,
+                          D(2026, 7, 1))
+    rows = silver.collect()
+    assert len(rows) == 6
+    assert all(r["energy_rating"] is None for r in rows)
