@@ -393,6 +393,12 @@ def approx_distinct_listings_by_country(spark: SparkSession, root: str,
         F.approx_count_distinct("listing_id", rsd).cast("double").alias("approx_listings"))
 
 
+def city_country_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Supplied countries that disagree with the city lookup, per city."""
+    src = _source(spark, root)
+    return Q.city_country_conflicts(src.listing_raw, src.city_lookup)
+
+
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     cities = _source(spark, root).listing_raw.select(trimmed("city").alias("city"))
     return assign_dense_keys(cities.where(F.col("city").isNotNull()), ["city"], "city_key")

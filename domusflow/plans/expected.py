@@ -42,6 +42,7 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "bucket_surface": ("surface_bands", []),
     "drop_null_ids": ("listings_with_id", []),
     "check_unique": ("repeated_listing_ids", []),
+    "city_country_conflicts": ("city_country_conflicts", []),
     "assign_surrogate_keys": ("city_keys", []),
     "mask_surface_outliers": ("masked_surfaces", ["prep"]),
     "mask_room_outliers": ("masked_rooms", ["prep"]),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from domusflow.functions import listing as L
 from domusflow.functions.text import is_blank, upper_trimmed
 from domusflow.operators.checks import null_counts, repeated_keys, values_outside
+from domusflow.operators.joins import bounded
 from domusflow.plans.silver import AUDITED_COLUMNS
 from domusflow.plans.star import LOCATION_KEY, PROPERTY_KEY, Star
 from domusflow.sources.schemas import FEED_COLUMNS, SILVER_COLUMNS
@@ -201,3 +202,23 @@ def check_star_consistency(silver: DataFrame, star: Star) -> DataFrame:
         row = df.select(F.lit(name).alias("check"), F.col("failures").cast("long").alias("failures"))
         out = row if out is None else out.unionByName(row)
     return out.withColumn("passed", F.col("failures") == 0)
+
+
+def city_country_conflicts(raw: DataFrame, city_lookup: DataFrame) -> DataFrame:
+    """(city, supplied_country, lookup_country, rows, listings): records whose
+    supplied country, once trimmed, differs from the fixed lookup's country
+    for their trimmed city.  Silver keeps a supplied country as it is, so
+    these rows reach the star under the supplied name; the report tells the
+    feed owner which cities and spellings to fix.  Cities outside the lookup
+    and records without a country are not conflicts."""
+    lookup = city_lookup.select(F.col("city").alias("_city"),
+                                F.col("country").alias("lookup_country"))
+    rows = raw.select(L.clean_city("city").alias("city"),
+                      L.clean_country("country").alias("supplied_country"), "listing_id")
+    rows = rows.where(F.col("supplied_country").isNotNull())
+    lookup, _ = bounded(lookup, store=False)
+    joined = rows.join(lookup, rows["city"] == lookup["_city"], "inner")
+    return (joined.where(F.col("supplied_country") != F.col("lookup_country"))
+            .groupBy("city", "supplied_country", "lookup_country")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_distinct("listing_id").alias("listings")))
