@@ -3,18 +3,21 @@
 Spark's exact ``median`` keeps a map of every distinct value of a group in
 one aggregation buffer, which is fine for room counts or floors but not for
 a continuous measure such as price per m² in a group holding a third of all
-rows.  ``exact_median`` narrows the search first:
+rows.  ``exact_median`` reads the data twice and ranks only a thin slice:
 
-1. per group, the row count and an approximate bracket around the median
-   from ``percentile_approx`` (a bounded sketch, aggregated partially);
-2. per group, the number of values below the bracket, and the rows inside
-   it counted per distinct value (a small fraction of the group);
-3. a running count over those candidates finds the middle ranks exactly.
+1. per group, the count of values and an approximate bracket around the
+   median from ``percentile_approx`` (a bounded sketch, aggregated
+   partially); the small result is stored and broadcast after a size check;
+2. one aggregation tallies every row as below, inside or above its group's
+   bracket, keeping the inside values as their own (value, count) rows -
+   a small fraction of each group; the tally is stored;
+3. a running count over the inside values, offset by the below count,
+   finds the middle ranks exactly.
 
 Groups whose bracket missed the middle (the sketch's error bound makes this
 rare) are recomputed over all their values, so the answer is always exact:
 the middle value for an odd count, the mean of the two middle values for an
-even count.
+even count.  The recomputation is planned only when such a group exists.
 """
 
 from __future__ import annotations
@@ -24,13 +27,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from domusflow.operators.joins import bounded
+from domusflow.operators.joins import bounded, materialize
 
 DEFAULT_ACCURACY = 10_000
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                  how: str = "inner") -> DataFrame:
+                 how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL (NULL keys are groups)."""
     if not keys:
         return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
@@ -44,9 +47,9 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def _middle_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From per-(group, value) counts plus each group's ``_below`` (values
-    smaller than the first candidate) and ``_n`` (all values), the two
-    middle values of the group, or NULL where they are not among the rows."""
+    """From per-(group, value) counts ``_c`` plus each group's ``_below``
+    (values smaller than the first counted one) and ``_n`` (all values), the
+    two middle values of the group, or NULL where they are not counted."""
     order = Window.partitionBy(*keys).orderBy("_v") if keys else Window.orderBy("_v")
     running = F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = counts.select(*keys, "_v", "_c", "_below", "_n", running.alias("_cum"))
@@ -63,39 +66,57 @@ def _middle_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: Column | str,
                  median_name: str = "median", count_name: str = "n",
-                 accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """One row per group with at least one non-NULL value: its count and
-    exact median.  NULL keys form their own groups."""
+                 accuracy: int = DEFAULT_ACCURACY,
+                 include_empty_groups: bool = False,
+                 bracket: float | None = None) -> DataFrame:
+    """Per group: the count of non-NULL values and their exact median.
+    NULL keys form their own groups.  Groups without a value are left out,
+    or kept with count 0 and a NULL median when ``include_empty_groups``.
+    ``bracket`` is the half-width, in quantiles, of the slice ranked exactly
+    (twice the sketch's error bound by default); a narrower one only sends
+    more groups to the exact fallback."""
     keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
-    data = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    data = df.select(*keys, v.cast("double").alias("_v"))
 
-    spread = 2.0 / accuracy
+    spread = 2.0 / accuracy if bracket is None else bracket
     sketch = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.count("_v").alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - spread), min(1.0, 0.5 + spread)],
                             accuracy).alias("_q"),
     ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
     sketch, _ = bounded(sketch)
-
-    located = join_on_keys(data, sketch, keys)
-    below = located.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        F.count(F.when(F.col("_v") < F.col("_lo"), True)).alias("_below"))
-    window_rows = (located.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-                   .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    candidates = join_on_keys(window_rows, below, keys)
-    found = _middle_values(candidates, keys)
+    groups = sketch.select(*keys, "_n")
+
+    located = join_on_keys(data.where(F.col("_v").isNotNull()),
+                           sketch.where(F.col("_n") > 0), keys)
+    zone = (F.when(F.col("_v") < F.col("_lo"), F.lit("below"))
+            .when(F.col("_v") > F.col("_hi"), F.lit("above")).otherwise(F.lit("inside")))
+    tally = materialize(located.groupBy(
+        *keys, zone.alias("_zone"),
+        F.when(zone == "inside", F.col("_v")).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+
+    below = tally.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_zone") == "below", F.col("_c")).otherwise(0)).alias("_below"))
+    below = join_on_keys(below, groups, keys)
+    inside = tally.where(F.col("_zone") == "inside").select(*keys, "_v", "_c")
+    found = _middle_values(join_on_keys(inside, below, keys), keys)
     good = found.where(F.col("_v1").isNotNull() & F.col("_v2").isNotNull())
 
-    # Groups the bracket missed: exact pass over all their values.
     missed = join_on_keys(below, good.select(*keys), keys, "left_anti")
-    missed_rows = join_on_keys(data, missed.select(*keys, "_n"), keys)
-    all_counts = (missed_rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"),
-                                                        F.first("_n").alias("_n"))
-                  .withColumn("_below", F.lit(0).cast("long")))
-    fallback = _middle_values(all_counts, keys)
-
-    result = good.unionByName(fallback)
-    return result.select(*keys, F.col("_n").alias(count_name),
-                         ((F.col("_v1") + F.col("_v2")) / 2).alias(median_name))
+    result = good
+    if missed.limit(1).count() > 0:
+        # Exact pass over every value of the groups the bracket missed.
+        missed_rows = join_on_keys(data.where(F.col("_v").isNotNull()),
+                                   missed.select(*keys, "_n"), keys)
+        all_counts = (missed_rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"),
+                                                            F.first("_n").alias("_n"))
+                      .withColumn("_below", F.lit(0).cast("long")))
+        result = good.unionByName(_middle_values(all_counts, keys))
+
+    medians = result.select(*keys, ((F.col("_v1") + F.col("_v2")) / 2).alias(median_name))
+    if include_empty_groups:
+        out = join_on_keys(groups, medians, keys, "left")
+    else:
+        out = join_on_keys(groups.where(F.col("_n") > 0), medians, keys)
+    return out.select(*keys, F.col("_n").alias(count_name), median_name)

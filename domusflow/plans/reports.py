@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domusflow.operators.joins import bounded
-from domusflow.operators.medians import exact_median, join_on_keys
+from domusflow.operators.medians import exact_median
 
 PRICE_BIN_WIDTH = 50_000.0
 SURFACE_BIN_WIDTH = 25.0
@@ -69,9 +69,8 @@ def _medians_with_empty_groups(star: DataFrame, keys: list[str], value: str,
                                median_name: str) -> DataFrame:
     """Exact median of ``value`` per group, groups without a value included
     (listings 0, median NULL)."""
-    groups = star.groupBy(*keys).agg(F.count(value).alias("listings"))
-    medians = exact_median(star.select(*keys, value), keys, value, median_name, "_n")
-    return join_on_keys(groups, medians.drop("_n"), keys, "left")
+    return exact_median(star.select(*keys, value), keys, value, median_name, "listings",
+                        include_empty_groups=True)
 
 
 def median_price_per_m2(star: DataFrame) -> DataFrame:

@@ -27,9 +27,12 @@ def _groups_and_values(seed: int):
 def test_exact_median_matches_brute_force(spark):
     rows = _groups_and_values(1)
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    for accuracy in (10_000, 10):  # a coarse sketch forces the exact fallback
+    # The last setting brackets nothing around a coarse sketch, so most
+    # groups go through the exact fallback.
+    for accuracy, bracket in ((10_000, None), (10, None), (10, 0.0)):
         got = {r["g"]: (r["n"], r["m"]) for r in
-               exact_median(df, ["g"], "v", "m", "n", accuracy=accuracy).collect()}
+               exact_median(df, ["g"], "v", "m", "n", accuracy=accuracy,
+                            bracket=bracket).collect()}
         want = {}
         for g in {r[0] for r in rows}:
             vals = [v for k, v in rows if k == g and v is not None]
@@ -41,6 +44,14 @@ def test_exact_median_matches_brute_force(spark):
             assert abs(got[g][1] - want[g][1]) < 1e-9
 
 
+def test_exact_median_keeps_empty_groups_when_asked(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None), (None, 2.0)],
+                               "g string, v double")
+    got = {r["g"]: (r["n"], r["m"]) for r in
+           exact_median(df, ["g"], "v", "m", "n", include_empty_groups=True).collect()}
+    assert got == {"a": (2, 2.0), "b": (0, None), None: (1, 2.0)}
+
+
 def test_exact_median_without_groups(spark):
     rows = _groups_and_values(2)
     df = spark.createDataFrame(rows, "g string, v double")
