@@ -339,28 +339,34 @@ def deduplicate_listings(spark: SparkSession, root: str) -> DataFrame:
     return Sil.deduplicate(Sil.cleaned_rows(prep, src.city_lookup))
 
 
+def _current_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The stored silver while the inputs are unchanged, else rebuilt."""
+    return _current_star(spark, root)[0]
+
+
 def derive_property_age(spark: SparkSession, root: str) -> DataFrame:
-    return _silver(spark, root).select("listing_id", "year_built", "property_age")
+    return _current_silver(spark, root).select("listing_id", "year_built", "property_age")
 
 
 def derive_price_per_m2(spark: SparkSession, root: str) -> DataFrame:
-    return _silver(spark, root).select("listing_id", "price", "surface_m2", "price_per_m2")
+    return _current_silver(spark, root).select("listing_id", "price", "surface_m2",
+                                               "price_per_m2")
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_not_null(_silver(spark, root))
+    return Q.check_not_null(_current_silver(spark, root))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_accepted_values(_silver(spark, root))
+    return Q.check_accepted_values(_current_silver(spark, root))
 
 
 def profile_silver(spark: SparkSession, root: str) -> DataFrame:
-    return Q.profile_silver(_silver(spark, root))
+    return Q.profile_silver(_current_silver(spark, root))
 
 
 def silver_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return Q.silver_quality_report(_silver(spark, root))
+    return Q.silver_quality_report(_current_silver(spark, root))
 
 
 def imputation_audit(spark: SparkSession, root: str) -> DataFrame:
