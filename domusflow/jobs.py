@@ -341,7 +341,8 @@ def deduplicate_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def _current_silver(spark: SparkSession, root: str) -> DataFrame:
     """The stored silver while the inputs are unchanged, else rebuilt."""
-    return _current_star(spark, root)[0]
+    return R.current_silver(_source(spark, root), Warehouse.for_source(spark, root),
+                            as_of_date(spark))
 
 
 def derive_property_age(spark: SparkSession, root: str) -> DataFrame:

@@ -71,17 +71,25 @@ def bronze_listings(source: ListingSource, warehouse: Warehouse | None) -> DataF
 
 
 def store_silver(source: ListingSource, warehouse: Warehouse, as_of: dt.date,
-                 bronze: DataFrame | None = None) -> DataFrame:
+                 bronze: DataFrame | None = None, fingerprint: str | None = None) -> DataFrame:
+    """Build and store silver from ``bronze`` (listing_raw by default).  The
+    stored gold no longer matches any recorded inputs; silver records its
+    inputs' fingerprint only when built from listing_raw."""
     raw = bronze if bronze is not None else source.listing_raw
     silver = build_silver(raw, source.city_lookup, source.type_bounds, as_of)
     forget_build(warehouse)
-    return warehouse.replace(silver, SILVER, "silver_listings")
+    stored = warehouse.replace(silver, SILVER, "silver_listings")
+    if bronze is None:
+        record_fingerprint(warehouse, SILVER,
+                           fingerprint or input_fingerprint(source, as_of, STAR_INPUTS))
+    return stored
 
 
 def forget_build(warehouse: Warehouse) -> None:
-    """Mark the stored silver and gold as of unknown inputs."""
-    if warehouse.exists(GOLD, MANIFEST):
-        record_fingerprint(warehouse, "")
+    """Mark the stored silver and gold as built from unknown inputs."""
+    for layer in (SILVER, GOLD):
+        if warehouse.exists(layer, MANIFEST):
+            record_fingerprint(warehouse, layer, "")
 
 
 def store_star(silver: DataFrame, warehouse: Warehouse) -> Star:
@@ -120,36 +128,47 @@ MANIFEST = "_build_manifest"
 STAR_INPUTS = ["listing_raw", "city_lookup", "type_bounds"]
 
 
-def stored_fingerprint(warehouse: Warehouse) -> str | None:
-    if not warehouse.exists(GOLD, MANIFEST):
+def stored_fingerprint(warehouse: Warehouse, layer: str) -> str | None:
+    """The input fingerprint recorded with the layer's last build."""
+    if not warehouse.exists(layer, MANIFEST):
         return None
-    rows = warehouse.read(GOLD, MANIFEST).collect()
+    rows = warehouse.read(layer, MANIFEST).collect()
     return rows[0]["fingerprint"] if rows else None
 
 
-def record_fingerprint(warehouse: Warehouse, fingerprint: str) -> None:
+def record_fingerprint(warehouse: Warehouse, layer: str, fingerprint: str) -> None:
     warehouse.spark.createDataFrame([(fingerprint,)], "fingerprint string").write.mode(
-        "overwrite").parquet(warehouse.path(GOLD, MANIFEST))
+        "overwrite").parquet(warehouse.path(layer, MANIFEST))
+
+
+def current_silver(source: ListingSource, warehouse: Warehouse, as_of: dt.date,
+                   fingerprint: str | None = None) -> DataFrame:
+    """Silver built from listing_raw, reused from storage while the inputs'
+    fingerprint matches its last build, else rebuilt."""
+    fingerprint = fingerprint or input_fingerprint(source, as_of, STAR_INPUTS)
+    if stored_fingerprint(warehouse, SILVER) == fingerprint:
+        return warehouse.read(SILVER, "silver_listings", schemas.SILVER_LISTINGS)
+    return store_silver(source, warehouse, as_of, fingerprint=fingerprint)
 
 
 def current_star(source: ListingSource, warehouse: Warehouse,
                  as_of: dt.date) -> tuple[DataFrame, Star]:
-    """Silver and the star built from listing_raw, reused from storage when
-    the inputs' fingerprint matches the stored build, else rebuilt."""
+    """Silver and the star built from listing_raw, reused from storage while
+    the inputs' fingerprint matches their last build, else rebuilt."""
     fingerprint = input_fingerprint(source, as_of, STAR_INPUTS)
-    if stored_fingerprint(warehouse) == fingerprint:
+    if stored_fingerprint(warehouse, GOLD) == fingerprint:
         return warehouse.read(SILVER, "silver_listings", schemas.SILVER_LISTINGS), read_star(warehouse)
     return rebuild_star(source, warehouse, as_of, fingerprint)
 
 
 def rebuild_star(source: ListingSource, warehouse: Warehouse, as_of: dt.date,
                  fingerprint: str | None = None) -> tuple[DataFrame, Star]:
-    """Build and store silver and the star from listing_raw, then record
-    the inputs' fingerprint for later reuse."""
+    """Build and store the star from the current silver (itself rebuilt if
+    its inputs changed), then record the inputs' fingerprint."""
     fingerprint = fingerprint or input_fingerprint(source, as_of, STAR_INPUTS)
-    silver = store_silver(source, warehouse, as_of)
+    silver = current_silver(source, warehouse, as_of, fingerprint)
     star = store_star(silver, warehouse)
-    record_fingerprint(warehouse, fingerprint)
+    record_fingerprint(warehouse, GOLD, fingerprint)
     return silver, star
 
 
