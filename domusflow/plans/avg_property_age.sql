@@ -1,5 +1,5 @@
 -- Mean property age overall and per type (DuckDB SQL over star).
 SELECT 'all' AS scope, CAST(NULL AS VARCHAR) AS property_type, count(property_age) AS listings,
-       avg(property_age) AS avg_property_age FROM star
+       (CAST(CAST(sum(CAST(property_age AS DECIMAL(38, 6))) AS VARCHAR) AS DOUBLE) / count(property_age)) AS avg_property_age FROM star
 UNION ALL
-SELECT 'type', property_type, count(property_age), avg(property_age) FROM star GROUP BY property_type
+SELECT 'type', property_type, count(property_age), (CAST(CAST(sum(CAST(property_age AS DECIMAL(38, 6))) AS VARCHAR) AS DOUBLE) / count(property_age)) FROM star GROUP BY property_type

@@ -1,2 +1,2 @@
 -- Headline figures (DuckDB SQL over star).
-SELECT count(*) AS listings, avg(price) AS avg_price, avg(surface_m2) AS avg_surface FROM star
+SELECT count(*) AS listings, (CAST(CAST(sum(CAST(price AS DECIMAL(38, 6))) AS VARCHAR) AS DOUBLE) / count(price)) AS avg_price, (CAST(CAST(sum(CAST(surface_m2 AS DECIMAL(38, 6))) AS VARCHAR) AS DOUBLE) / count(surface_m2)) AS avg_surface FROM star

@@ -106,13 +106,13 @@ def input_fingerprint(source: ListingSource, as_of: dt.date, tables: list[str])
     """A fingerprint of the input tables' files: per table the number of
     files and an order-independent hash of every file's path, size and
     modification time, taken from Spark's file metadata column (no data
-    column is read), plus the valuation date and library version.  A
+    column is read), plus the valuation date and the library's build id.  A
     rewritten or added file changes it."""
     import hashlib
 
-    from domusflow import __version__
+    from domusflow import build_id
 
-    parts = [__version__, as_of.isoformat()]
+    parts = [build_id(), as_of.isoformat()]
     for name in tables:
         files = source.raw_table(name).select(
             F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"),

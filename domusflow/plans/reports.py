@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from domusflow.functions.aggregates import exact_mean
 from domusflow.operators.joins import bounded
 from domusflow.operators.medians import exact_median
 
@@ -24,8 +25,8 @@ def _count() -> Column:
 
 
 def market_kpis(star: DataFrame) -> DataFrame:
-    return star.agg(_count().alias("listings"), F.avg("price").alias("avg_price"),
-                    F.avg("surface_m2").alias("avg_surface"))
+    return star.agg(_count().alias("listings"), exact_mean("price").alias("avg_price"),
+                    exact_mean("surface_m2").alias("avg_surface"))
 
 
 def _counts_with_share(star: DataFrame, column: str) -> DataFrame:
@@ -48,11 +49,11 @@ def energy_distribution(star: DataFrame) -> DataFrame:
 
 def avg_price_by_country(star: DataFrame) -> DataFrame:
     return star.groupBy("country").agg(_count().alias("listings"),
-                                       F.avg("price").alias("avg_price"))
+                                       exact_mean("price").alias("avg_price"))
 
 
 def avg_price_by_city(star: DataFrame) -> DataFrame:
-    return star.groupBy("city").agg(_count().alias("listings"), F.avg("price").alias("avg_price"))
+    return star.groupBy("city").agg(_count().alias("listings"), exact_mean("price").alias("avg_price"))
 
 
 def _with_all_scope(per_group: DataFrame, overall: DataFrame, group: str,
@@ -99,12 +100,12 @@ def surface_distribution(star: DataFrame, width: float = SURFACE_BIN_WIDTH) -> D
 
 def price_trend(star: DataFrame) -> DataFrame:
     return (star.where(F.col("date_key").isNotNull()).groupBy("year", "month")
-            .agg(_count().alias("listings"), F.avg("price").alias("avg_price")))
+            .agg(_count().alias("listings"), exact_mean("price").alias("avg_price")))
 
 
 def avg_property_age(star: DataFrame) -> DataFrame:
     aggs = [F.count("property_age").alias("listings"),
-            F.avg("property_age").alias("avg_property_age")]
+            exact_mean("property_age").alias("avg_property_age")]
     return _with_all_scope(star.groupBy("property_type").agg(*aggs), star.agg(*aggs),
                            "property_type", "type")
 
@@ -119,9 +120,9 @@ def parking_share(star: DataFrame) -> DataFrame:
 
 def city_summary(star: DataFrame) -> DataFrame:
     return star.groupBy("city").agg(
-        _count().alias("listings"), F.avg("price").alias("avg_price"),
-        F.avg("surface_m2").alias("avg_surface"),
-        F.avg("price_per_m2").alias("avg_price_per_m2"))
+        _count().alias("listings"), exact_mean("price").alias("avg_price"),
+        exact_mean("surface_m2").alias("avg_surface"),
+        exact_mean("price_per_m2").alias("avg_price_per_m2"))
 
 
 def price_trend_by_country(star: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def price_trend_by_country(star: DataFrame) -> DataFrame:
     calendar month (NULL when that month has no listings)."""
     monthly = (star.where(F.col("country").isNotNull() & F.col("date_key").isNotNull())
                .groupBy("country", "year", "month")
-               .agg(_count().alias("listings"), F.avg("price").alias("avg_price")))
+               .agg(_count().alias("listings"), exact_mean("price").alias("avg_price")))
     month_index = F.col("year") * 12 + F.col("month") - 1
     previous = monthly.select(
         F.col("country").alias("_c"), (month_index + 1).alias("_next"),
@@ -198,8 +199,8 @@ def filtered_market_kpis(star: DataFrame, filters: DataFrame) -> DataFrame:
     """Listing count, mean price and mean surface per saved selection, also
     for selections keeping nothing."""
     per_filter = (_selection_matches(star, filters).groupBy("filter_id")
-                  .agg(_count().alias("listings"), F.avg("price").alias("avg_price"),
-                       F.avg("surface_m2").alias("avg_surface")))
+                  .agg(_count().alias("listings"), exact_mean("price").alias("avg_price"),
+                       exact_mean("surface_m2").alias("avg_surface")))
     return (filters.select("filter_id").join(per_filter, "filter_id", "left")
             .select("filter_id", F.coalesce("listings", F.lit(0)).cast("long").alias("listings"),
                     "avg_price", "avg_surface"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from domusflow.functions.aggregates import exact_mean
 from domusflow.functions import listing as L
 from domusflow.functions.text import is_blank, lower_trimmed, trimmed
 from domusflow.operators.joins import lookup_join
@@ -136,11 +137,11 @@ def measures_with_totals(prep: DataFrame) -> DataFrame:
     table-wide ones."""
     return prep.rollup("type").agg(
         (F.grouping_id() == 1).alias("total"),
-        L.round_half_up(F.avg("surface_ok")).alias("type_avg_surface"),
+        L.round_half_up(exact_mean("surface_ok")).alias("type_avg_surface"),
         F.median("rooms_ok").alias("type_median_rooms"),
         F.median("floor").alias("type_median_floor"),
-        F.avg("price_ok").alias("avg_price"),
-        L.round_half_up(F.avg(_plain_surface())).alias("avg_surface"),
+        exact_mean("price_ok").alias("avg_price"),
+        L.round_half_up(exact_mean(_plain_surface())).alias("avg_surface"),
         F.median("num_rooms").alias("median_rooms"),
         F.median("num_bathrooms").alias("median_bathrooms"),
         F.median("year_built").alias("median_year_built"),
@@ -154,7 +155,7 @@ def type_measures(prep: DataFrame) -> DataFrame:
     exact; Spark keeps one counter per distinct value, and room counts and
     floors have few distinct values."""
     return prep.groupBy("type").agg(
-        L.round_half_up(F.avg("surface_ok")).alias("avg_surface"),
+        L.round_half_up(exact_mean("surface_ok")).alias("avg_surface"),
         F.count("surface_ok").alias("surface_donors"),
         F.median("rooms_ok").alias("median_rooms"),
         F.count("rooms_ok").alias("rooms_donors"),
@@ -165,7 +166,7 @@ def type_measures(prep: DataFrame) -> DataFrame:
 
 def surface_mean_by_type(prep: DataFrame) -> DataFrame:
     return (prep.where(F.col("surface_ok").isNotNull()).groupBy("type")
-            .agg(L.round_half_up(F.avg("surface_ok")).alias("avg_surface"),
+            .agg(L.round_half_up(exact_mean("surface_ok")).alias("avg_surface"),
                  F.count(F.lit(1)).alias("donors")))
 
 
@@ -182,8 +183,8 @@ def floor_median_by_type(prep: DataFrame) -> DataFrame:
 def global_stats(prep: DataFrame) -> DataFrame:
     """Exactly one row of table-wide fallbacks; type bounds do not apply."""
     return prep.agg(
-        F.avg("price_ok").alias("avg_price"),
-        L.round_half_up(F.avg(_plain_surface())).alias("avg_surface"),
+        exact_mean("price_ok").alias("avg_price"),
+        L.round_half_up(exact_mean(_plain_surface())).alias("avg_surface"),
         F.median("num_rooms").alias("median_rooms"),
         F.median("num_bathrooms").alias("median_bathrooms"),
         F.median("year_built").alias("median_year_built"),
