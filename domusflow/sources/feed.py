@@ -40,6 +40,20 @@ REASON_LISTING_ID = "bad_listing_id"
 REASON_NUMBER = "bad_number"
 
 
+def read_export_files(spark, path: str) -> DataFrame:
+    """Export files under ``path`` as (file_name, line_no, line) rows.
+
+    Each file is read whole (export files are bounded, up to a few thousand
+    records) and split at newlines; lines are numbered from 1 in file order
+    and a file's trailing newline does not make an extra empty line.  Files
+    are read in parallel, one task per file or group of small files."""
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    body = F.regexp_replace("value", "\n$", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def _field_value(raw: Column) -> Column:
     quoted = raw.rlike(QUOTED_FIELD)
     return (F.when(quoted, F.replace(F.regexp_extract(raw, QUOTED_FIELD, 1), F.lit('""'),

@@ -49,3 +49,19 @@ def test_parse_good_bad_and_skipped_lines(spark):
     d = good[10]
     assert (d["listing_id"], d["property_type"], d["surface_m2"], d["num_rooms"],
             d["num_bathrooms"]) == (7, " Düsseldorf ", -1.0, 0.5, 2.0)
+
+
+def test_read_export_files(spark, tmp_path):
+    # Made-up export files for the test.
+    (tmp_path / "a.csv").write_text(HEADER_LINE + "\n" + GOOD + "\n\n" + GOOD + "\r\n")
+    (tmp_path / "b.csv").write_text(HEADER_LINE + "\n" + GOOD)
+    from domusflow.sources.feed import read_export_files
+
+    rows = read_export_files(spark, str(tmp_path)).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file_name"].rsplit("/", 1)[-1], []).append((r["line_no"], r["line"]))
+    assert sorted(by_file["a.csv"]) == [(1, HEADER_LINE), (2, GOOD), (3, ""), (4, GOOD + "\r")]
+    assert sorted(by_file["b.csv"]) == [(1, HEADER_LINE), (2, GOOD)]
+    split = split_feed_lines(read_export_files(spark, str(tmp_path)))
+    assert split.where("reason is null").count() == 3
