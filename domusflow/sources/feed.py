@@ -30,8 +30,10 @@ BYTE_ORDER_MARK = "﻿"
 # One field per match on the line with a comma put in front: a comma, then
 # either a quoted field (doubled quotes inside) or a run of non-comma
 # characters.  Every match consumes its comma, so empty fields are kept, and
-# matching left to right keeps the work linear in the line length.
-FIELD_TOKEN = ',("(?:[^"]|"")*"|[^,]*)'
+# matching left to right keeps the work linear in the line length.  The
+# possessive runs take a quoted field's text in a few steps rather than one
+# regex step (and stack frame) per character, so long fields are safe.
+FIELD_TOKEN = ',("(?:[^"]++|"")*+"|[^,]*+)'
 QUOTED_FIELD = r'^"(.*)"$'
 
 REASON_UNCLOSED_QUOTE = "unclosed_quote"

@@ -65,3 +65,12 @@ def test_read_export_files(spark, tmp_path):
     assert sorted(by_file["b.csv"]) == [(1, HEADER_LINE), (2, GOOD)]
     split = split_feed_lines(read_export_files(spark, str(tmp_path)))
     assert split.where("reason is null").count() == 3
+
+
+def test_very_long_quoted_field(spark):
+    # A made-up line whose quoted neighborhood is 51,000 characters long.
+    neighborhood = "a, " * 17000
+    line = f'1,house,France,Paris,"{neighborhood}",1,1,1,1,1,1,1,1,1,1,1'
+    split = split_feed_lines(_lines(spark, [line]))
+    rows = typed_feed_rows(split, F.lit("2026-01-01 00:00:00").cast("timestamp")).collect()
+    assert len(rows) == 1 and rows[0]["neighborhood"] == neighborhood
