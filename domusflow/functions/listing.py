@@ -183,7 +183,9 @@ def parse_listing_date(raw: Column | str) -> Column:
             F.lpad(F.regexp_extract(s, pattern, m), 2, "0"),
             F.lpad(F.regexp_extract(s, pattern, d), 2, "0"),
         )
-        candidates.append(F.when(s.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd")))
+        parsed = F.try_to_date(iso, "yyyy-MM-dd")
+        # There is no year zero in the calendar: '0000' is not a real date.
+        candidates.append(F.when(s.rlike(pattern) & (F.year(parsed) >= 1), parsed))
     return F.coalesce(*candidates)
 
 

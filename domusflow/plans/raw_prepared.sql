@@ -1,7 +1,7 @@
 -- Raw listings with the normalised keys and masked values the fill
 -- statistics and the cleaning share (DuckDB SQL over listing_raw and type_bounds).
 SELECT *, CASE WHEN price_parsed >= 1000 THEN price_parsed END AS price_ok,
-    coalesce(
+    (SELECT CASE WHEN d >= DATE '0001-01-01' THEN d END FROM (SELECT coalesce(
                 CASE WHEN regexp_full_match(listing_date, '([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})') THEN try_cast(
                     regexp_extract(listing_date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 1) || '-' ||
                     lpad(regexp_extract(listing_date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 2), 2, '0') || '-' ||
@@ -18,7 +18,7 @@ SELECT *, CASE WHEN price_parsed >= 1000 THEN price_parsed END AS price_ok,
                     regexp_extract(listing_date, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$', 3) || '-' ||
                     lpad(regexp_extract(listing_date, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$', 2), 2, '0') || '-' ||
                     lpad(regexp_extract(listing_date, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$', 1), 2, '0') AS DATE) END
-            ) AS date_parsed
+            ) AS d)) AS date_parsed
 FROM (
 SELECT r.*,
         lower(trim(r.property_type, ' ')) AS type,
