@@ -64,15 +64,16 @@ UNKNOWN_TEXT = "unknown"
 DEFAULT_PARKING = "NO"
 UNKNOWN_RATING = "UNKNOWN"
 
-# Accepted listing-date layouts, tried in order, as (regex, year, month, day)
-# capture-group numbers: year-month-day with '-', day/month/year,
-# day.month.year and day-month-year; one- or two-digit day and month,
-# four-digit year, nothing else.
+# Accepted listing-date layouts, tried in order, as (full-text regex, Spark
+# datetime pattern): year-month-day with '-', day/month/year, day.month.year
+# and day-month-year; one- or two-digit day and month, four-digit year,
+# nothing else.  The regex fixes the digit counts; the pattern then parses
+# the same text strictly (no 31 February).
 DATE_LAYOUTS = [
-    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", 1, 2, 3),
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 2, 1),
-    (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$", 3, 2, 1),
-    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 2, 1),
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy"),
+    (r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$", "d.M.yyyy"),
+    (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", "d-M-yyyy"),
 ]
 
 # A decimal number: optional sign, digits with an optional point (or a point
@@ -176,14 +177,8 @@ def parse_listing_date(raw: Column | str) -> Column:
     """The first accepted layout that gives a real calendar date, else NULL."""
     s = col(raw)
     candidates = []
-    for pattern, y, m, d in DATE_LAYOUTS:
-        iso = F.concat_ws(
-            "-",
-            F.regexp_extract(s, pattern, y),
-            F.lpad(F.regexp_extract(s, pattern, m), 2, "0"),
-            F.lpad(F.regexp_extract(s, pattern, d), 2, "0"),
-        )
-        parsed = F.try_to_date(iso, "yyyy-MM-dd")
+    for pattern, layout in DATE_LAYOUTS:
+        parsed = F.try_to_date(s, layout)
         # There is no year zero in the calendar: '0000' is not a real date.
         candidates.append(F.when(s.rlike(pattern) & (F.year(parsed) >= 1), parsed))
     return F.coalesce(*candidates)
