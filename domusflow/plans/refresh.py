@@ -33,7 +33,7 @@ from domusflow.plans.star import (
 )
 from domusflow.sources import schemas
 from domusflow.sources.feed import quarantined_lines, split_feed_lines, typed_feed_rows
-from domusflow.sources.tables import ListingSource
+from domusflow.sources.tables import ListingSource, table_path
 from domusflow.sources.warehouse import Warehouse
 
 BRONZE = "bronze"
@@ -104,9 +104,10 @@ def store_star(silver: DataFrame, warehouse: Warehouse) -> Star:
 
 def input_fingerprint(source: ListingSource, as_of: dt.date, tables: list[str]) -> str:
     """A fingerprint of the input tables' files: per table the number of
-    files and an order-independent hash of every file's path, size and
-    modification time, taken from Spark's file metadata column (no data
-    column is read), plus the valuation date and the library's build id.  A
+    files and an order-independent hash of every file's path, length and
+    modification time, plus the valuation date and the library's build id.
+    The files are listed with Spark's ``binaryFile`` source without reading
+    their content, so the cost grows with the number of files, not rows.  A
     rewritten or added file changes it."""
     import hashlib
 
@@ -114,12 +115,13 @@ def input_fingerprint(source: ListingSource, as_of: dt.date, tables: list[str])
 
     parts = [build_id(), as_of.isoformat()]
     for name in tables:
-        files = source.raw_table(name).select(
-            F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"),
-            F.col("_metadata.file_modification_time").alias("t")).distinct()
+        files = (source.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(table_path(source.root, name))
+                 .select("path", "length", "modificationTime"))
         stats = files.agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64("p", "s", "t").cast("decimal(38,0)")).alias("h")).collect()[0]
+            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+            .alias("h")).collect()[0]
         parts.append(f"{name}:{stats['n']}:{stats['h']}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()
 

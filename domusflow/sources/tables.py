@@ -55,10 +55,6 @@ class ListingSource:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def raw_table(self, name: str) -> DataFrame:
-        """The table exactly as stored, never spread."""
-        return read_table(self.spark, self.root, name)
-
     @property
     def listing_raw(self) -> DataFrame:
         return spread_small_input(self.table("listing_raw"))
