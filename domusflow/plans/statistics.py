@@ -149,21 +149,6 @@ def measures_with_totals(prep: DataFrame) -> DataFrame:
     )
 
 
-def type_measures(prep: DataFrame) -> DataFrame:
-    """Per type, in one aggregation: rounded mean plausible surface, median
-    plausible rooms, median floor, each with its donor count.  Medians are
-    exact; Spark keeps one counter per distinct value, and room counts and
-    floors have few distinct values."""
-    return prep.groupBy("type").agg(
-        L.round_half_up(exact_mean("surface_ok")).alias("avg_surface"),
-        F.count("surface_ok").alias("surface_donors"),
-        F.median("rooms_ok").alias("median_rooms"),
-        F.count("rooms_ok").alias("rooms_donors"),
-        F.median("floor").alias("median_floor"),
-        F.count("floor").alias("floor_donors"),
-    )
-
-
 def surface_mean_by_type(prep: DataFrame) -> DataFrame:
     return (prep.where(F.col("surface_ok").isNotNull()).groupBy("type")
             .agg(L.round_half_up(exact_mean("surface_ok")).alias("avg_surface"),
@@ -192,12 +177,6 @@ def global_stats(prep: DataFrame) -> DataFrame:
     )
 
 
-def global_fallbacks(prep: DataFrame) -> DataFrame:
-    """global_stats and the global rating mode as one row."""
-    return global_stats(prep).crossJoin(
-        energy_global_mode(prep).select(F.col("energy_mode").alias("global_energy_mode")))
-
-
 def top_type_per_city(prep: DataFrame) -> DataFrame:
     """(city, property_type, votes): most common type per trimmed city."""
     p = prep.select(F.col("city_key").alias("city"), "type")

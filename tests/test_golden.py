@@ -102,3 +102,13 @@ def test_no_usable_rating_keeps_rows(inputs, spark):
     rows = silver.collect()
     assert len(rows) == 6
     assert all(r["energy_rating"] is None for r in rows)
+
+
+def test_dashboard_filters_compose_with_reports(inputs):
+    raw, cities, bounds = inputs
+    view = star_view(build_star(build_silver(raw, cities, bounds, D(2026, 7, 1))), stored=False)
+    kept = reports.filter_star(view, countries=["France", "Spain"], price_range=(200000.0, None),
+                               property_types=["studio", "villa"], conditions=["Good"])
+    assert sorted(r["listing_id"] for r in kept.collect()) == [2, 3, 5]
+    kpis = reports.market_kpis(kept).collect()[0]
+    assert kpis["listings"] == 3 and kpis["avg_price"] == (200000.0 + 350000.0 + 350000.0) / 3
