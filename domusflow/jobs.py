@@ -50,12 +50,6 @@ def _chain(name: str) -> F.Column:
     return Sil.fill_chains()[name][0].alias(name)
 
 
-def _silver(spark: SparkSession, root: str, with_sources: bool = False) -> DataFrame:
-    src = _source(spark, root)
-    return Sil.build_silver(src.listing_raw, src.city_lookup, src.type_bounds,
-                            as_of_date(spark), with_sources)
-
-
 def _stored_silver(spark: SparkSession, root: str) -> tuple[DataFrame, Warehouse]:
     warehouse = Warehouse.for_source(spark, root)
     return R.store_silver(_source(spark, root), warehouse, as_of_date(spark)), warehouse
@@ -371,7 +365,10 @@ def silver_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def imputation_audit(spark: SparkSession, root: str) -> DataFrame:
-    return Q.imputation_audit(_silver(spark, root, with_sources=True))
+    """Fill sources of the current silver (stored with it)."""
+    silver = R.current_silver(_source(spark, root), Warehouse.for_source(spark, root),
+                              as_of_date(spark), with_sources=True)
+    return Q.imputation_audit(silver)
 
 
 # --- bronze monitoring ---------------------------------------------------------------

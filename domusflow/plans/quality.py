@@ -14,9 +14,8 @@ from domusflow.functions import listing as L
 from domusflow.functions.text import is_blank, upper_trimmed
 from domusflow.operators.checks import null_counts, repeated_keys, values_outside
 from domusflow.operators.joins import bounded
-from domusflow.plans.silver import AUDITED_COLUMNS
 from domusflow.plans.star import LOCATION_KEY, PROPERTY_KEY, Star
-from domusflow.sources.schemas import FEED_COLUMNS, SILVER_COLUMNS
+from domusflow.sources.schemas import AUDITED_COLUMNS, FEED_COLUMNS, SILVER_COLUMNS
 
 # The declared domains of silver columns (compared exactly).
 ACCEPTED_VALUES = {

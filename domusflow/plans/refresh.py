@@ -76,13 +76,19 @@ def store_silver(source: ListingSource, warehouse: Warehouse, as_of: dt.date,
     stored gold no longer matches any recorded inputs; silver records its
     inputs' fingerprint only when built from listing_raw."""
     raw = bronze if bronze is not None else source.listing_raw
-    silver = build_silver(raw, source.city_lookup, source.type_bounds, as_of)
+    silver = build_silver(raw, source.city_lookup, source.type_bounds, as_of, with_sources=True)
     forget_build(warehouse)
-    stored = warehouse.replace(silver, SILVER, "silver_listings")
+    warehouse.replace(silver, SILVER, "silver_listings")
     if bronze is None:
         record_fingerprint(warehouse, SILVER,
                            fingerprint or input_fingerprint(source, as_of, STAR_INPUTS))
-    return stored
+    return read_silver(warehouse)
+
+
+def read_silver(warehouse: Warehouse, with_sources: bool = False) -> DataFrame:
+    """The stored silver: its 18 columns, or with the fill sources."""
+    schema = schemas.SILVER_STORED if with_sources else schemas.SILVER_LISTINGS
+    return warehouse.read(SILVER, "silver_listings", schema)
 
 
 def forget_build(warehouse: Warehouse) -> None:
@@ -144,13 +150,13 @@ def record_fingerprint(warehouse: Warehouse, layer: str, fingerprint: str) -> No
 
 
 def current_silver(source: ListingSource, warehouse: Warehouse, as_of: dt.date,
-                   fingerprint: str | None = None) -> DataFrame:
+                   fingerprint: str | None = None, with_sources: bool = False) -> DataFrame:
     """Silver built from listing_raw, reused from storage while the inputs'
     fingerprint matches its last build, else rebuilt."""
     fingerprint = fingerprint or input_fingerprint(source, as_of, STAR_INPUTS)
-    if stored_fingerprint(warehouse, SILVER) == fingerprint:
-        return warehouse.read(SILVER, "silver_listings", schemas.SILVER_LISTINGS)
-    return store_silver(source, warehouse, as_of, fingerprint=fingerprint)
+    if stored_fingerprint(warehouse, SILVER) != fingerprint:
+        store_silver(source, warehouse, as_of, fingerprint=fingerprint)
+    return read_silver(warehouse, with_sources)
 
 
 def current_star(source: ListingSource, warehouse: Warehouse,
@@ -159,7 +165,7 @@ def current_star(source: ListingSource, warehouse: Warehouse,
     the inputs' fingerprint matches their last build, else rebuilt."""
     fingerprint = input_fingerprint(source, as_of, STAR_INPUTS)
     if stored_fingerprint(warehouse, GOLD) == fingerprint:
-        return warehouse.read(SILVER, "silver_listings", schemas.SILVER_LISTINGS), read_star(warehouse)
+        return read_silver(warehouse), read_star(warehouse)
     return rebuild_star(source, warehouse, as_of, fingerprint)
 
 

@@ -27,14 +27,8 @@ from domusflow.functions import listing as L
 from domusflow.operators.dedup import SortKey, first_per_key
 from domusflow.operators.joins import bounded, lookup_join
 from domusflow.plans import statistics as S
-from domusflow.sources.schemas import CLEANED_COLUMNS, SILVER_COLUMNS
+from domusflow.sources.schemas import AUDITED_COLUMNS, CLEANED_COLUMNS, SILVER_COLUMNS
 
-# Columns whose imputation is traced by the audit, in silver order.
-AUDITED_COLUMNS = [
-    "country", "neighborhood", "surface_m2", "num_rooms", "num_bathrooms", "floor",
-    "year_built", "price", "listing_date", "condition", "heating_type", "parking",
-    "energy_rating",
-]
 
 # Survivor order among the cleaned copies of one listing: newest date, then
 # highest price, then every other column ascending; NULLs always last.

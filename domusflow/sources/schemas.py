@@ -101,6 +101,17 @@ SILVER_LISTINGS = _schema(
     ("price_per_m2", DoubleType()),
 )
 SILVER_COLUMNS = [f.name for f in SILVER_LISTINGS.fields]
+
+# Silver as stored: the 18 columns plus, for the 13 imputed columns, the
+# rung of the fill chain that gave the value.  Readers of silver name the 18
+# columns, so Parquet never reads the source columns for them.
+AUDITED_COLUMNS = [
+    "country", "neighborhood", "surface_m2", "num_rooms", "num_bathrooms", "floor",
+    "year_built", "price", "listing_date", "condition", "heating_type", "parking",
+    "energy_rating",
+]
+SILVER_STORED = StructType(SILVER_LISTINGS.fields + [
+    StructField(f"{c}__source", StringType(), True) for c in AUDITED_COLUMNS])
 CLEANED_COLUMNS = SILVER_COLUMNS[:16]
 
 DIM_LOCATION = _schema(
