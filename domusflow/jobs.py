@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from domusflow.functions import listing as L
 from domusflow.functions.text import trimmed
-from domusflow.operators.joins import lookup_join
 from domusflow.operators.keys import assign_dense_keys
 from domusflow.plans import quality as Q
 from domusflow.plans import refresh as R

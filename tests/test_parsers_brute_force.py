@@ -8,7 +8,6 @@ import math
 import random
 import re
 
-from pyspark.sql import functions as F
 
 from domusflow.functions import listing as L
 
