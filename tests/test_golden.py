@@ -112,3 +112,15 @@ def test_dashboard_filters_compose_with_reports(inputs):
     assert sorted(r["listing_id"] for r in kept.collect()) == [2, 3, 5]
     kpis = reports.market_kpis(kept).collect()[0]
     assert kpis["listings"] == 3 and kpis["avg_price"] == (200000.0 + 350000.0 + 350000.0) / 3
+
+
+def test_empty_input_gives_empty_tables(inputs, spark):
+    raw, cities, bounds = inputs
+    silver = build_silver(raw.limit(0), cities, bounds, D(2026, 7, 1))
+    assert silver.columns == schemas.SILVER_COLUMNS and silver.count() == 0
+    star = build_star(silver)
+    assert [star.dim_location.count(), star.dim_property.count(), star.dim_date.count(),
+            star.fact_listing.count()] == [0, 0, 0, 0]
+    assert star.fact_listing.columns == [f.name for f in schemas.FACT_LISTING.fields]
+    kpis = reports.market_kpis(star_view(star, stored=False)).collect()[0]
+    assert (kpis["listings"], kpis["avg_price"], kpis["avg_surface"]) == (0, None, None)
