@@ -40,3 +40,25 @@ def test_refresh_is_repeatable(spark, data_dir):
     silver_b = sorted(tuple(r) for r in jobs.build_silver_listings(spark, root).collect())
     assert first == second and len(first) == 23
     assert silver_a == silver_b
+
+
+def test_survivor_and_modes_aggregate_before_the_shuffle(spark, data_dir):
+    src = ListingSource(spark, f"{data_dir}/sf0.001")
+    silver = build_silver(src.listing_raw, src.city_lookup, src.type_bounds, dt.date(2026, 7, 1))
+    plan = _plan(silver)
+    assert "partial_min" in plan
+
+
+def test_one_id_holding_a_third_of_the_rows(spark):
+    from pyspark.sql import functions as F
+
+    from domusflow.operators.dedup import SortKey, first_per_key
+
+    # Made-up rows: id 1 is a third of all rows, with many versions.
+    rows = [(1, i % 97, f"v{i % 13}") for i in range(3000)] + [
+        (i, 0, "x") for i in range(2, 6002)]
+    df = spark.createDataFrame(rows, "id long, p long, t string").repartition(6)
+    out = first_per_key(df, "id", [SortKey("p", True), SortKey("t")])
+    assert out.count() == 6001
+    hot = out.where(F.col("id") == 1).collect()[0]
+    assert (hot["p"], hot["t"]) == (96, min(f"v{i % 13}" for i in range(3000) if i % 97 == 96))
