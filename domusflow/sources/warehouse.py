@@ -42,8 +42,10 @@ class Warehouse:
         return reader.parquet(self.path(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
+        """Whether the table's folder exists.  A declared schema spares the
+        footer-reading job that inferring one would run."""
         try:
-            self.spark.read.parquet(self.path(layer, name)).schema
+            self.spark.read.schema("_probe string").parquet(self.path(layer, name))
             return True
         except AnalysisException:
             return False
