@@ -2,6 +2,8 @@
 
 Plan shape, chosen for very large feeds:
 
+* bronze is read three times: once for every mode, once for the per-type
+  measures and table-wide fallbacks (a rollup), once for the records;
 * the fill statistics are aggregations over the raw rows; each result is
   stored once (checkpoint) and broadcast after a row-count check, so the raw
   rows stream through a chain of hash lookups without being shuffled;
