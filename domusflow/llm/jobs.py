@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domusflow.llm import decontamination, neighbours, packing, quality, sharding, toxicity
+from domusflow.llm import (decontamination, licences, lines, near_duplicates, neighbours, packing,
+                           quality, repeats, sharding, toxicity)
 from domusflow.llm.tables import in_fold, read
 
 
@@ -54,3 +55,26 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest other embeddings of every hundredth one."""
     vectors = read(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of alike documents that each document belongs to."""
+    return near_duplicates.duplicate_classes(read(spark, root, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that repeat, nearly or exactly, an earlier
+    line of the corpus."""
+    return lines.remove_repeated_lines(read(spark, root, "documents")).select(
+        "doc_id", "n_removed", "text")
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licence families whose notices each document holds."""
+    return licences.document_licences(read(spark, root, "documents"))
+
+
+def removed_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without strings of 100 bytes that occur
+    earlier in the corpus."""
+    return repeats.remove_repeats(read(spark, root, "documents"), keep_bytes=False)
