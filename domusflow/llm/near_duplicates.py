@@ -74,7 +74,8 @@ def inverse_frequencies(docs: DataFrame, text: str) -> np.ndarray:
         for batch in batches:
             for chunk, counts in zip(batch["chunk"], batch["counts"]):
                 sums[chunk] = sums.get(chunk, 0) + np.asarray(counts)
-        yield pd.DataFrame({"chunk": list(sums), "counts": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"chunk": list(sums), "counts": list(sums.values())})
 
     schema = "chunk int, counts array<long>"
     rows = (docs.select(F.col(text).alias("text")).mapInPandas(count, schema)
