@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from domusflow.functions import listing as L
 from domusflow.functions.text import trimmed
 from domusflow.operators.keys import assign_dense_keys
+from domusflow.plans import monitoring as M
 from domusflow.plans import quality as Q
 from domusflow.plans import refresh as R
 from domusflow.plans import reports as Rep
@@ -24,7 +25,7 @@ from domusflow.plans import statistics as S
 from domusflow.plans import star as St
 from domusflow.settings import as_of_date
 from domusflow.sources.tables import ListingSource
-from domusflow.sources.warehouse import Warehouse
+from domusflow.sources.warehouse import DERIVED, Build, Warehouse
 
 
 # --- shared building blocks --------------------------------------------------
@@ -49,27 +50,21 @@ def _chain(name: str) -> F.Column:
     return Sil.fill_chains()[name][0].alias(name)
 
 
-def _stored_silver(spark: SparkSession, root: str) -> tuple[DataFrame, Warehouse]:
-    warehouse = Warehouse.for_source(spark, root)
-    return R.store_silver(_source(spark, root), warehouse, as_of_date(spark)), warehouse
-
-
-def _stored_star(spark: SparkSession, root: str) -> tuple[DataFrame, St.Star]:
-    """Builds and stores silver and the star, always."""
-    return R.rebuild_star(_source(spark, root), Warehouse.for_source(spark, root),
-                          as_of_date(spark))
+def _new_build(spark: SparkSession, root: str) -> Build:
+    """Silver and the star, built and stored anew."""
+    return R.build_star(_source(spark, root), Warehouse.for_source(spark, root),
+                        as_of_date(spark))
 
 
-def _current_star(spark: SparkSession, root: str) -> tuple[DataFrame, St.Star]:
+def _current_build(spark: SparkSession, root: str) -> Build:
     """Silver and the star, reused from storage while the inputs are
     unchanged."""
-    return R.current_star(_source(spark, root), Warehouse.for_source(spark, root),
-                          as_of_date(spark))
+    return R.current_build(_source(spark, root), Warehouse.for_source(spark, root),
+                           as_of_date(spark))
 
 
 def _star_view(spark: SparkSession, root: str) -> DataFrame:
-    _, star = _current_star(spark, root)
-    return St.star_view(star)
+    return St.star_view(R.read_star(_current_build(spark, root)))
 
 
 def _value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -322,8 +317,8 @@ def impute_energy_rating(spark: SparkSession, root: str) -> DataFrame:
 
 def build_silver_listings(spark: SparkSession, root: str) -> DataFrame:
     """Builds and stores silver_listings; returns the stored table."""
-    silver, _ = _stored_silver(spark, root)
-    return silver
+    build = Warehouse.for_source(spark, root).new_build(DERIVED)
+    return R.store_silver(_source(spark, root), build, as_of_date(spark))
 
 
 def deduplicate_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -334,8 +329,7 @@ def deduplicate_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def _current_silver(spark: SparkSession, root: str) -> DataFrame:
     """The stored silver while the inputs are unchanged, else rebuilt."""
-    return R.current_silver(_source(spark, root), Warehouse.for_source(spark, root),
-                            as_of_date(spark))
+    return R.read_silver(_current_build(spark, root))
 
 
 def derive_property_age(spark: SparkSession, root: str) -> DataFrame:
@@ -365,9 +359,7 @@ def silver_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, root: str) -> DataFrame:
     """Fill sources of the current silver (stored with it)."""
-    silver = R.current_silver(_source(spark, root), Warehouse.for_source(spark, root),
-                              as_of_date(spark), with_sources=True)
-    return Q.imputation_audit(silver)
+    return Q.imputation_audit(R.read_silver(_current_build(spark, root), with_sources=True))
 
 
 # --- bronze monitoring ---------------------------------------------------------------
@@ -411,31 +403,31 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
     """Builds and stores the star; returns the stored dim_location."""
-    return _stored_star(spark, root)[1].dim_location
+    return R.read_star(_new_build(spark, root)).dim_location
 
 
 def dim_property(spark: SparkSession, root: str) -> DataFrame:
     """Builds and stores the star; returns the stored dim_property."""
-    return _stored_star(spark, root)[1].dim_property
+    return R.read_star(_new_build(spark, root)).dim_property
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Builds and stores the star; returns the stored dim_date."""
-    return _stored_star(spark, root)[1].dim_date
+    return R.read_star(_new_build(spark, root)).dim_date
 
 
 def fact_listing(spark: SparkSession, root: str) -> DataFrame:
     """Builds and stores the star; returns the stored fact_listing."""
-    return _stored_star(spark, root)[1].fact_listing
+    return R.read_star(_new_build(spark, root)).fact_listing
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Builds and stores the three dimensions and the fact; returns the fact."""
-    return _stored_star(spark, root)[1].fact_listing
+    return R.read_star(_new_build(spark, root)).fact_listing
 
 
 def lookup_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
-    return _current_star(spark, root)[1].fact_listing.select(
+    return R.read_star(_current_build(spark, root)).fact_listing.select(
         "listing_id", "location_key", "property_key", "date_key")
 
 
@@ -444,12 +436,12 @@ def star_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_key_integrity(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_key_integrity(_current_star(spark, root)[1])
+    return Q.check_key_integrity(R.read_star(_current_build(spark, root)))
 
 
 def check_star_consistency(spark: SparkSession, root: str) -> DataFrame:
-    silver, star = _current_star(spark, root)
-    return Q.check_star_consistency(silver, star)
+    build = _current_build(spark, root)
+    return Q.check_star_consistency(R.read_silver(build), R.read_star(build))
 
 
 # --- market reports -------------------------------------------------------------------
@@ -541,3 +533,16 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     run's status is recorded in ``checks/refresh_runs``)."""
     warehouse = Warehouse.for_source(spark, root)
     return R.refresh_warehouse(spark, root, warehouse, as_of_date(spark)).report
+
+
+# --- operations -----------------------------------------------------------------------
+
+def refresh_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each logged refresh run went."""
+    return M.refresh_run_history(_source(spark, root).table("refresh_log"))
+
+
+def late_listing_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Which listing months and loads have records that came late."""
+    src = _source(spark, root)
+    return M.late_listing_arrivals(src.listing_raw, src.city_lookup)

@@ -6,9 +6,10 @@
 3. rebuild the four gold tables from the stored silver;
 4. run the 23 silver assertions on the stored silver and record the run.
 
-Every table is replaced in full, so re-running after a failure part-way
-gives the same silver, gold and report.  A failed assertion does not hold
-data back (the tables are already written); it marks the run failed.
+Silver, gold and the report are written as one new build and published
+together at the end, so readers see the previous tables until the new ones are
+complete, and running again after a failure part-way gives the same tables.  A
+failed assertion does not hold data back; it marks the run failed.
 """
 
 from __future__ import annotations
@@ -34,12 +35,16 @@ from domusflow.plans.star import (
 from domusflow.sources import schemas
 from domusflow.sources.feed import quarantined_lines, split_feed_lines, typed_feed_rows
 from domusflow.sources.tables import ListingSource, table_path
-from domusflow.sources.warehouse import Warehouse
+from domusflow.sources.warehouse import DERIVED, PUBLISHED, Build, Warehouse
 
-BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
+FEED_LISTINGS = "bronze/feed_listings"
+FEED_QUARANTINE = "bronze/feed_quarantine"
+REFRESH_RUNS = "checks/refresh_runs"
+RUN_SCHEMA = "finished_at timestamp, as_of date, status string"
 FEED_KEY = ["file_name", "line_no"]
+STAR_INPUTS = ["listing_raw", "city_lookup", "type_bounds"]
 
 
 class RefreshFailed(RuntimeError):
@@ -56,135 +61,80 @@ def ingest_feed_lines(lines: DataFrame, warehouse: Warehouse | None = None,
     split = materialize(split_feed_lines(lines))
     good = typed_feed_rows(split, load)
     if warehouse is not None:
-        warehouse.append_new(quarantined_lines(split, load), BRONZE, "feed_quarantine", FEED_KEY)
-        warehouse.append_new(good, BRONZE, "feed_listings", FEED_KEY)
+        warehouse.append_new(quarantined_lines(split, load), FEED_QUARANTINE, FEED_KEY)
+        warehouse.append_new(good, FEED_LISTINGS, FEED_KEY)
     return good
 
 
-def bronze_listings(source: ListingSource, warehouse: Warehouse | None) -> DataFrame:
-    """listing_raw plus every ingested export row, in listing_raw's layout."""
+def bronze_listings(source: ListingSource, warehouse: Warehouse) -> DataFrame:
+    """listing_raw plus every ingested export row, in listing_raw's layout.  A
+    line that two ingests stored at the same time counts once."""
     raw = source.listing_raw
-    if warehouse is None or not warehouse.exists(BRONZE, "feed_listings"):
+    fed = warehouse.read_appended(FEED_LISTINGS, schemas.BRONZE_FEED)
+    if fed is None:
         return raw
-    fed = warehouse.read(BRONZE, "feed_listings", schemas.BRONZE_FEED)
-    return raw.unionByName(fed.select(*raw.columns))
+    return raw.unionByName(fed.dropDuplicates(FEED_KEY).select(*raw.columns))
 
 
-def store_silver(source: ListingSource, warehouse: Warehouse, as_of: dt.date,
-                 bronze: DataFrame | None = None, fingerprint: str | None = None) -> DataFrame:
-    """Build and store silver from ``bronze`` (listing_raw by default).  The
-    stored gold no longer matches any recorded inputs; silver records its
-    inputs' fingerprint only when built from listing_raw."""
+def store_silver(source: ListingSource, build: Build, as_of: dt.date,
+                 bronze: DataFrame | None = None) -> DataFrame:
+    """Build silver from ``bronze`` (listing_raw by default) and store it."""
     raw = bronze if bronze is not None else source.listing_raw
     silver = build_silver(raw, source.city_lookup, source.type_bounds, as_of, with_sources=True)
-    forget_build(warehouse)
-    warehouse.replace(silver, SILVER, "silver_listings")
-    if bronze is None:
-        record_fingerprint(warehouse, SILVER,
-                           fingerprint or input_fingerprint(source, as_of, STAR_INPUTS))
-    return read_silver(warehouse)
+    build.write(silver, SILVER, "silver_listings")
+    return read_silver(build)
 
 
-def read_silver(warehouse: Warehouse, with_sources: bool = False) -> DataFrame:
+def read_silver(build: Build, with_sources: bool = False) -> DataFrame:
     """The stored silver: its 18 columns, or with the fill sources."""
     schema = schemas.SILVER_STORED if with_sources else schemas.SILVER_LISTINGS
-    return warehouse.read(SILVER, "silver_listings", schema)
-
+    return build.read(SILVER, "silver_listings", schema)
 
-def forget_build(warehouse: Warehouse) -> None:
-    """Mark the stored silver and gold as built from unknown inputs."""
-    for layer in (SILVER, GOLD):
-        if warehouse.exists(layer, MANIFEST):
-            record_fingerprint(warehouse, layer, "")
 
-
-def store_star(silver: DataFrame, warehouse: Warehouse) -> Star:
+def store_star(silver: DataFrame, build: Build) -> Star:
     """Write the three dimensions, then the fact keyed from the stored
     dimensions, so the fact's keys are exactly the published ones."""
-    location = warehouse.replace(dim_location(silver), GOLD, "dim_location")
-    prop = warehouse.replace(dim_property(silver), GOLD, "dim_property")
-    date = warehouse.replace(dim_date(silver), GOLD, "dim_date")
+    location = build.write(dim_location(silver), GOLD, "dim_location")
+    prop = build.write(dim_property(silver), GOLD, "dim_property")
+    date = build.write(dim_date(silver), GOLD, "dim_date")
     fact = fact_listing(lookup_dimension_keys(silver, location, prop, date, stored=True))
-    return Star(location, prop, date, warehouse.replace(fact, GOLD, "fact_listing"))
-
-
-def input_fingerprint(source: ListingSource, as_of: dt.date, tables: list[str]) -> str:
-    """A fingerprint of the input tables' files: per table the number of
-    files and an order-independent hash of every file's path, length and
-    modification time, plus the valuation date and the library's build id.
-    The files are listed with Spark's ``binaryFile`` source without reading
-    their content, so the cost grows with the number of files, not rows.  A
-    rewritten or added file changes it."""
-    import hashlib
-
-    from domusflow import build_id
-
-    parts = [build_id(), as_of.isoformat()]
-    for name in tables:
-        files = (source.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(table_path(source.root, name))
-                 .select("path", "length", "modificationTime"))
-        stats = files.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
-            .alias("h")).collect()[0]
-        parts.append(f"{name}:{stats['n']}:{stats['h']}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()
-
-
-MANIFEST = "_build_manifest"
-STAR_INPUTS = ["listing_raw", "city_lookup", "type_bounds"]
-
-
-def stored_fingerprint(warehouse: Warehouse, layer: str) -> str | None:
-    """The input fingerprint recorded with the layer's last build."""
-    if not warehouse.exists(layer, MANIFEST):
-        return None
-    rows = warehouse.read(layer, MANIFEST).collect()
-    return rows[0]["fingerprint"] if rows else None
-
-
-def record_fingerprint(warehouse: Warehouse, layer: str, fingerprint: str) -> None:
-    warehouse.spark.createDataFrame([(fingerprint,)], "fingerprint string").write.mode(
-        "overwrite").parquet(warehouse.path(layer, MANIFEST))
+    return Star(location, prop, date, build.write(fact, GOLD, "fact_listing"))
 
 
-def current_silver(source: ListingSource, warehouse: Warehouse, as_of: dt.date,
-                   fingerprint: str | None = None, with_sources: bool = False) -> DataFrame:
-    """Silver built from listing_raw, reused from storage while the inputs'
-    fingerprint matches its last build, else rebuilt."""
-    fingerprint = fingerprint or input_fingerprint(source, as_of, STAR_INPUTS)
-    if stored_fingerprint(warehouse, SILVER) != fingerprint:
-        store_silver(source, warehouse, as_of, fingerprint=fingerprint)
-    return read_silver(warehouse, with_sources)
+def read_star(build: Build) -> Star:
+    return Star(build.read(GOLD, "dim_location", schemas.DIM_LOCATION),
+                build.read(GOLD, "dim_property", schemas.DIM_PROPERTY),
+                build.read(GOLD, "dim_date", schemas.DIM_DATE),
+                build.read(GOLD, "fact_listing", schemas.FACT_LISTING))
 
 
-def current_star(source: ListingSource, warehouse: Warehouse,
-                 as_of: dt.date) -> tuple[DataFrame, Star]:
-    """Silver and the star built from listing_raw, reused from storage while
-    the inputs' fingerprint matches their last build, else rebuilt."""
-    fingerprint = input_fingerprint(source, as_of, STAR_INPUTS)
-    if stored_fingerprint(warehouse, GOLD) == fingerprint:
-        return read_silver(warehouse), read_star(warehouse)
-    return rebuild_star(source, warehouse, as_of, fingerprint)
+def input_files(source: ListingSource) -> str:
+    """How many files the star's input tables have and when the last one
+    changed, from a listing of the files without their content."""
+    files = None
+    for name in STAR_INPUTS:
+        listed = (source.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                  .load(table_path(source.root, name)).select("modificationTime", "length"))
+        files = listed if files is None else files.union(listed)
+    n, size, last = files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime")).first()
+    return f"{n} files, {size} bytes, {last}"
 
 
-def rebuild_star(source: ListingSource, warehouse: Warehouse, as_of: dt.date,
-                 fingerprint: str | None = None) -> tuple[DataFrame, Star]:
-    """Build and store the star from the current silver (itself rebuilt if
-    its inputs changed), then record the inputs' fingerprint."""
-    fingerprint = fingerprint or input_fingerprint(source, as_of, STAR_INPUTS)
-    silver = current_silver(source, warehouse, as_of, fingerprint)
-    star = store_star(silver, warehouse)
-    record_fingerprint(warehouse, GOLD, fingerprint)
-    return silver, star
+def build_star(source: ListingSource, warehouse: Warehouse, as_of: dt.date) -> Build:
+    """Build silver and the star from listing_raw alone, apart from what the
+    refresh published."""
+    inputs = input_files(source)
+    build = warehouse.new_build(DERIVED)
+    store_star(store_silver(source, build, as_of), build)
+    warehouse.record_build(build, DERIVED, as_of, inputs)
+    return build
 
 
-def read_star(warehouse: Warehouse) -> Star:
-    return Star(warehouse.read(GOLD, "dim_location", schemas.DIM_LOCATION),
-                warehouse.read(GOLD, "dim_property", schemas.DIM_PROPERTY),
-                warehouse.read(GOLD, "dim_date", schemas.DIM_DATE),
-                warehouse.read(GOLD, "fact_listing", schemas.FACT_LISTING))
+def current_build(source: ListingSource, warehouse: Warehouse, as_of: dt.date) -> Build:
+    """The newest build from listing_raw alone and its present files, made now
+    if there is none."""
+    return (warehouse.latest_build(DERIVED, as_of, input_files(source))
+            or build_star(source, warehouse, as_of))
 
 
 @dataclass
@@ -199,14 +149,15 @@ def refresh_warehouse(spark: SparkSession, source_root: str, warehouse: Warehous
                       as_of: dt.date) -> RefreshResult:
     source = ListingSource(spark, source_root)
     ingest_feed_lines(source.feed_lines, warehouse)
-    silver = store_silver(source, warehouse, as_of, bronze_listings(source, warehouse))
-    star = store_star(silver, warehouse)
-    report = warehouse.replace(silver_quality_report(silver), "checks", "silver_quality_report")
-    failed = report.where(~F.col("passed")).limit(1).count() > 0
-    status = spark.createDataFrame(
-        [(dt.datetime.now(), as_of, "failed" if failed else "succeeded")],
-        "finished_at timestamp, as_of date, status string")
-    status.write.mode("append").parquet(warehouse.path("checks", "refresh_runs"))
+    build = warehouse.new_build(PUBLISHED)
+    silver = store_silver(source, build, as_of, bronze_listings(source, warehouse))
+    star = store_star(silver, build)
+    report = build.write(silver_quality_report(silver), "checks", "silver_quality_report")
+    failed = not report.where(~F.col("passed")).isEmpty()
+    warehouse.record_build(build, PUBLISHED, as_of)
+    warehouse.append(spark.createDataFrame(
+        [(dt.datetime.now(), as_of, "failed" if failed else "succeeded")], RUN_SCHEMA),
+        REFRESH_RUNS)
     return RefreshResult(report, failed, silver, star)
 
 

@@ -27,14 +27,15 @@ from domusflow.sources.schemas import FEED_COLUMNS, NUMERIC_FEED_COLUMNS
 
 HEADER_LINE = ",".join(FEED_COLUMNS)
 BYTE_ORDER_MARK = "﻿"
-# One field per match on the line with a comma put in front: a comma, then
-# either a quoted field (doubled quotes inside) or a run of non-comma
-# characters.  Every match consumes its comma, so empty fields are kept, and
+# One field per match on the line with a comma put in front: a comma, then any
+# run of plain text and quoted sections (a doubled quote is where two sections
+# meet).  Every match consumes its comma, so empty fields are kept, and
 # matching left to right keeps the work linear in the line length.  The
-# possessive runs take a quoted field's text in a few steps rather than one
-# regex step (and stack frame) per character, so long fields are safe.
-FIELD_TOKEN = ',("(?:[^"]++|"")*+"|[^,]*+)'
-QUOTED_FIELD = r'^"(.*)"$'
+# possessive runs take text in a few steps rather than one regex step (and
+# stack frame) per character, so long fields are safe.
+FIELD_TOKEN = ',((?:[^",]++|"[^"]*+")*+)'
+# A field that is one quoted text, line breaks included.
+QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"\z'
 
 REASON_UNCLOSED_QUOTE = "unclosed_quote"
 REASON_FIELD_COUNT = "field_count"
@@ -67,7 +68,7 @@ def _field_value(raw: Column) -> Column:
 def split_feed_lines(lines: DataFrame) -> DataFrame:
     """Every non-skipped line with its sixteen field texts (``f_<name>``)
     and ``reason`` (NULL for a good line)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     body = F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")
     staged = lines.select("file_name", "line_no", "line", text.alias("_text"),
                           (F.lower(body) == HEADER_LINE.lower()).alias("_header"))

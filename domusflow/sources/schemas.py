@@ -138,3 +138,9 @@ QUALITY_REPORT = _schema(
     ("check", StringType()), ("column_name", StringType()), ("failures", LongType()),
     ("passed", BooleanType()),
 )
+
+# The refresh's run log: one row per logged line.
+REFRESH_LOG = _schema(
+    ("run_id", LongType()), ("attempt", LongType()), ("logged_at", TimestampNTZType()),
+    ("as_of", DateType()), ("step", StringType()), ("event", StringType()),
+    ("check", StringType()), ("column_name", StringType()), ("failures", LongType()))

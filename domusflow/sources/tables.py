@@ -9,7 +9,6 @@ a lazy DataFrame: only the columns a plan uses are read from the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from domusflow.sources import schemas
@@ -20,6 +19,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "city_lookup": schemas.CITY_LOOKUP,
     "type_bounds": schemas.TYPE_BOUNDS,
     "dashboard_filters": schemas.DASHBOARD_FILTERS,
+    "refresh_log": schemas.REFRESH_LOG,
 }
 
 
@@ -31,20 +31,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a table stored as fewer splits than the session has cores
-    (one Parquet row group, say) evenly over the cores, so per-row work runs
-    in parallel.  Rows are placed by the hash of their position in the file
-    scan, which is repeatable on a retry without the local sort a
-    round-robin repartition needs.  Tables that already arrive in enough
-    splits - every large table - are returned unchanged, with no shuffle."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
-
-
 class ListingSource:
     """The tables of one feed root, read lazily with their declared schemas."""
 
@@ -57,11 +43,11 @@ class ListingSource:
 
     @property
     def listing_raw(self) -> DataFrame:
-        return spread_small_input(self.table("listing_raw"))
+        return self.table("listing_raw")
 
     @property
     def feed_lines(self) -> DataFrame:
-        return spread_small_input(self.table("feed_lines"))
+        return self.table("feed_lines")
 
     @property
     def city_lookup(self) -> DataFrame:

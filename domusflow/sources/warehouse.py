@@ -1,23 +1,50 @@
 """Table storage for the bronze, silver and gold layers.
 
-Tables are Parquet folders under ``<root>/<layer>/<name>``.  ``replace``
-overwrites a table in full and returns it read back from storage, which both
-publishes it and cuts the lineage of the plan that built it: later steps
-read the stored rows instead of recomputing them.  ``append_new`` adds only
-rows whose key is not stored yet, so re-running an ingest never duplicates.
+Silver and gold are written as *builds*.  Each build has a folder of its own,
+``<root>/builds/<scope>/<build>/<layer>/<name>``, which is never written again,
+so rows read from it stay readable whatever runs later or at the same time.
+When all its tables are complete, one small record names the build; readers
+look up the newest record of their scope and keep that build's path.  What an
+interrupted build left behind has no record and is never read.
+
+Bronze only grows: each ingest adds a folder of its own below the table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from domusflow.settings import warehouse_root
 
+# Builds published by the refresh, and builds made from listing_raw alone.
+PUBLISHED, DERIVED = "published", "derived"
+RECORD = "build string, as_of date, inputs string, finished_at timestamp"
+
+
+@dataclass(frozen=True)
+class Build:
+    """One set of silver and gold tables."""
+
+    spark: SparkSession
+    root: str
+
+    def read(self, layer: str, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{layer}/{name}")
+
+    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Write a table of this build and return the stored rows."""
+        df.write.parquet(f"{self.root}/{layer}/{name}")
+        return self.read(layer, name, df.schema)
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -32,35 +59,45 @@ class Warehouse:
         digest = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:10]
         return cls(spark, f"{warehouse_root(spark)}/{name}-{digest}")
 
-    def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer.strip()}/{name}"
+    def new_build(self, scope: str) -> Build:
+        return Build(self.spark, f"{self.root}/builds/{scope}/{uuid.uuid4().hex}")
+
+    def record_build(self, build: Build, scope: str, as_of: dt.date, inputs: str = "") -> None:
+        """Make a complete build visible to ``latest_build``."""
+        row = self.spark.range(1).select(
+            F.lit(build.root).alias("build"), F.lit(as_of).alias("as_of"),
+            F.lit(inputs).alias("inputs"), F.current_timestamp().alias("finished_at"))
+        row.write.parquet(f"{self.root}/records/{scope}/{uuid.uuid4().hex}")
 
-    def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(layer, name))
+    def latest_build(self, scope: str, as_of: dt.date | None = None,
+                     inputs: str | None = None) -> Build | None:
+        """The newest complete build of a scope (with that valuation date and
+        those inputs, if given)."""
+        records = self.read_appended(f"records/{scope}", RECORD)
+        if records is None:
+            return None
+        if as_of is not None:
+            records = records.where(F.col("as_of") == F.lit(as_of))
+        if inputs is not None:
+            records = records.where(F.col("inputs") == inputs)
+        newest = records.orderBy(F.desc("finished_at"), "build").first()
+        return Build(self.spark, newest["build"]) if newest else None
 
-    def exists(self, layer: str, name: str) -> bool:
-        """Whether the table's folder exists.  A declared schema spares the
-        footer-reading job that inferring one would run."""
+    def read_appended(self, table: str, schema: StructType | str) -> DataFrame | None:
+        """All rows appended to a table such as ``bronze/feed_listings``, or
+        nothing if there is none yet."""
         try:
-            self.spark.read.schema("_probe string").parquet(self.path(layer, name))
-            return True
+            return (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+                    .parquet(f"{self.root}/{table}"))
         except AnalysisException:
-            return False
+            return None
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Overwrite the table with ``df`` and return the stored rows."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.read(layer, name, df.schema)
+    def append(self, df: DataFrame, table: str) -> None:
+        df.write.parquet(f"{self.root}/{table}/{uuid.uuid4().hex}")
 
-    def append_new(self, df: DataFrame, layer: str, name: str,
-                   key: Sequence[str]) -> DataFrame:
-        """Append the rows of ``df`` whose ``key`` is not in the table yet
-        (creating it if needed) and return the whole stored table."""
-        if self.exists(layer, name):
-            stored = self.read(layer, name, df.schema).select(*key)
-            df = df.join(stored, list(key), "left_anti")
-        df.write.mode("append").parquet(self.path(layer, name))
-        return self.read(layer, name, df.schema)
+    def append_new(self, df: DataFrame, table: str, key: Sequence[str]) -> None:
+        """Append the rows of ``df`` whose ``key`` is not in the table yet."""
+        stored = self.read_appended(table, df.schema)
+        if stored is not None:
+            df = df.join(stored.select(*key), list(key), "left_anti")
+        self.append(df, table)

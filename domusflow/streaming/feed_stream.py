@@ -5,8 +5,10 @@ a landing folder, each export file's lines together.  A Structured
 Streaming file source reads them with the declared schema; each micro-batch
 is parsed exactly like the batch ingest and written with ``foreachBatch``:
 
-* good rows to ``<bronze>/batch_id=<n>`` and bad lines to
-  ``<quarantine>/batch_id=<n>``, each folder replaced when written;
+* good rows and bad lines each to a folder of the batch, below the bronze and
+  the quarantine table, which a replay of the batch writes again.  Its name
+  holds the batch number and a digest of the checkpoint's path, so streams with
+  different checkpoints never share one;
 * the file source records which files belong to batch ``n`` in the
   checkpoint before the batch runs, so after a crash the same batch is
   replayed with the same files and overwrites its own folders, and a
@@ -18,26 +20,27 @@ Together this appends every line once, with the micro-batch time as
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from domusflow.sources import schemas
 from domusflow.sources.feed import quarantined_lines, split_feed_lines, typed_feed_rows
 
-BATCH_COLUMN = "batch_id"
 
+def _write_batch(bronze_path: str, quarantine_path: str, checkpoint_path: str):
+    stream = hashlib.sha1(checkpoint_path.rstrip("/").encode()).hexdigest()[:12]
 
-def _write_batch(bronze_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         load = F.localtimestamp()
         split = split_feed_lines(batch).persist()
         try:
             typed_feed_rows(split, load).write.mode("overwrite").parquet(
-                f"{bronze_path}/{BATCH_COLUMN}={batch_id}")
+                f"{bronze_path}/stream-{stream}-{batch_id}")
             quarantined_lines(split, load).write.mode("overwrite").parquet(
-                f"{quarantine_path}/{BATCH_COLUMN}={batch_id}")
+                f"{quarantine_path}/stream-{stream}-{batch_id}")
         finally:
             split.unpersist()
 
@@ -56,7 +59,7 @@ def start_feed_stream(spark: SparkSession, landing_path: str, bronze_path: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(landing_path).writeStream
-              .foreachBatch(_write_batch(bronze_path, quarantine_path))
+              .foreachBatch(_write_batch(bronze_path, quarantine_path, checkpoint_path))
               .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -66,6 +69,6 @@ def start_feed_stream(spark: SparkSession, landing_path: str, bronze_path: str,
 
 
 def read_streamed_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The rows the stream appended, in bronze layout (batch folder dropped)."""
-    layout = StructType(schemas.BRONZE_FEED.fields + [StructField(BATCH_COLUMN, LongType())])
-    return spark.read.schema(layout).parquet(bronze_path).drop(BATCH_COLUMN)
+    """The rows the stream appended, in bronze layout."""
+    return (spark.read.schema(schemas.BRONZE_FEED).option("recursiveFileLookup", "true")
+            .parquet(bronze_path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from domusflow import jobs
+from domusflow.sources import schemas
 from domusflow.sources.warehouse import Warehouse
 
 
@@ -15,8 +16,9 @@ def test_ingest_appends_each_line_once(spark, data_dir):
     warehouse = Warehouse.for_source(spark, root)
     again = jobs.ingest_listing_files(spark, root)
     assert good.count() == again.count()
-    bronze = warehouse.read("bronze", "feed_listings")
-    quarantine = warehouse.read("bronze", "feed_quarantine")
+    bronze = warehouse.read_appended("bronze/feed_listings", schemas.BRONZE_FEED)
+    quarantine = warehouse.read_appended("bronze/feed_quarantine",
+                                         "file_name string, line_no long")
     assert bronze.count() == good.count()
     assert bronze.select("file_name", "line_no").distinct().count() == bronze.count()
     assert quarantine.select("file_name", "line_no").distinct().count() == quarantine.count()
@@ -32,5 +34,6 @@ def test_refresh_report_has_23_assertions(spark, data_dir):
     checks = {(r["check"], r["column_name"]) for r in report}
     assert ("unique", "listing_id") in checks
     assert all(r["passed"] == (r["failures"] == 0) for r in report)
-    runs = Warehouse.for_source(spark, root).read("checks", "refresh_runs").collect()
+    runs = Warehouse.for_source(spark, root).read_appended(
+        "checks/refresh_runs", "status string").collect()
     assert runs and runs[-1]["status"] in ("failed", "succeeded")

@@ -38,6 +38,6 @@ def test_stream_restarts_append_each_line_once(spark):
     rows = read_streamed_bronze(spark, bronze).select("file_name", "line_no", "listing_id")
     assert sorted(tuple(r) for r in rows.collect()) == [
         ("in/a.csv", 1, 1), ("in/b.csv", 1, 2), ("in/c.csv", 1, 3)]
-    bad = spark.read.parquet(quarantine).select("file_name", "line_no", "reason")
+    bad = spark.read.option("recursiveFileLookup", "true").parquet(quarantine).select("file_name", "line_no", "reason")
     assert sorted(tuple(r) for r in bad.collect()) == [
         ("in/a.csv", 2, "bad_listing_id"), ("in/c.csv", 2, "field_count")]
