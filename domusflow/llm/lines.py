@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from domusflow.llm.classes import Compare, alike_links, classes_of
 from domusflow.llm.tables import fresh_name, materialize
+from domusflow.operators.joins import bounded
+from domusflow.settings import broadcast_row_limit
 
 LEAST_WORDS = 5
 SIMILARITY = 0.8
@@ -84,7 +86,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     signed = materialize(simhashes(lines))
 
     def prepare(nodes: DataFrame) -> Compare:
-        needed = materialize(lines.select("node", "line").join(nodes, "node", "left_semi")
+        few, _ = bounded(nodes)  # broadcast if its checked size allows, else shuffled
+        needed = materialize(lines.select("node", "line").join(few, "node", "left_semi")
                              .groupBy("node").agg(F.min("line").alias("line"))
                              .select("node", _word_letters(F.col("line")).alias("letters")))
         needed = needed.withColumn("length", F.length("letters"))
@@ -111,8 +114,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     whole = groups.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
     repeated = materialize(groups.select("node", "root").join(whole.where("n > 1"), "root")
                            .select("node", "first"))
-    return (places.join(repeated, "node").where(~at.eqNullSafe(F.col("first")))
-            .groupBy("doc", "version").agg(F.collect_set("place").alias("places")))
+    removed = places.join(repeated, "node").where(~at.eqNullSafe(F.col("first")))
+    removed = materialize(removed.select("doc", "version", "place"))
+    by_doc = removed.groupBy("doc", "version").agg(F.collect_set("place").alias("places"))
+    # The lists hold as many places as there are removed lines: that number
+    # decides whether they may be broadcast or are left to a shuffle.
+    limit = broadcast_row_limit(docs.sparkSession)
+    return F.broadcast(by_doc) if removed.count() <= limit else by_doc
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
