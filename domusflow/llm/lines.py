@@ -54,21 +54,26 @@ def _occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def simhashes(lines: DataFrame) -> DataFrame:
     """(``node``, ``simhash``, ``rank``) of each distinct line; the more copies,
-    the lower the rank.  Copies of a line add up to the same majorities."""
+    the lower the rank."""
+    # Grouped by the line itself, each line's words are then counted where it is.
+    distinct = lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
     words = F.split("line", " ")
     # Pairs of words: single ones would make all lines of a language alike.
     pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
-    words = lines.select("node", F.posexplode(pairs).alias("at", "h"))
-    counts = words.groupBy("node").agg(
-        F.count(F.lit(1)).alias("n"), F.sum((F.col("at") == 0).cast("long")).alias("copies"),
-        *[F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(1))).alias(f"b{i}")
-          for i in range(HASH_BITS)])
-    bits = [F.when(F.col(f"b{i}") * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), i))
-            .otherwise(F.lit(0).cast("long")) for i in range(HASH_BITS)]
+    # One sum counts two bits, 32 places apart: no line has 2^32 words.
+    half, two = HASH_BITS // 2, F.lit((1 << 32) + 1)
+    counts = distinct.select("line", "copies", F.explode(pairs).alias("h")).groupBy("line").agg(
+        F.count(F.lit(1)).alias("n"), F.max("copies").alias("copies"),
+        *[F.sum(F.shiftrightunsigned("h", i).bitwiseAND(two)).alias(f"b{i}") for i in range(half)])
+    ones = [F.col(f"b{i}").bitwiseAND(F.lit((1 << 32) - 1)) for i in range(half)]
+    ones += [F.shiftrightunsigned(f"b{i}", 32) for i in range(half)]
+    bits = [F.when(count * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), i))
+            .otherwise(F.lit(0).cast("long")) for i, count in enumerate(ones)]
     simhash = bits[0]
     for bit in bits[1:]:
         simhash = simhash.bitwiseOR(bit)
-    return counts.select("node", simhash.alias("simhash"), (-F.col("copies")).alias("rank"))
+    return counts.select(F.xxhash64("line").alias("node"), simhash.alias("simhash"),
+                         (-F.col("copies")).alias("rank"))
 
 
 def _block_pairs(simhash: Column) -> Column:
@@ -82,13 +87,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    similarity: float = SIMILARITY) -> DataFrame:
     """Places of the lines to remove: (``doc``, ``version``, ``places``)."""
     lines = _occurrences(docs, key, text)
-    places = materialize(lines.select("node", "doc", "version", "place"))
     signed = materialize(simhashes(lines))
 
     def prepare(nodes: DataFrame) -> Compare:
         few, _ = bounded(nodes)  # broadcast if its checked size allows, else shuffled
         needed = materialize(lines.select("node", "line").join(few, "node", "left_semi")
-                             .groupBy("node").agg(F.min("line").alias("line"))
+                             .distinct()
                              .select("node", _word_letters(F.col("line")).alias("letters")))
         needed = needed.withColumn("length", F.length("letters"))
         pivots = needed.select(*[F.col(c).alias(f"pivot_{c}") for c in needed.columns])
@@ -108,19 +112,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     keys = signed.select("node", "rank", F.explode(_block_pairs(F.col("simhash"))).alias("bucket"))
     roots = classes_of(alike_links(keys, prepare))
 
+    # Only lines with copies or alike lines take part from here on.
+    groups, _ = bounded(signed.where("rank < -1").select("node").join(roots, "node", "full")
+                        .select("node", F.coalesce("root", "node").alias("root")))
+    places = materialize(lines.join(groups, "node").select("root", "doc", "version", "place"))
     at = F.struct("doc", "version", "place")
-    groups = (places.groupBy("node").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))
-              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    whole = groups.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
-    repeated = materialize(groups.select("node", "root").join(whole.where("n > 1"), "root")
-                           .select("node", "first"))
-    removed = places.join(repeated, "node").where(~at.eqNullSafe(F.col("first")))
-    removed = materialize(removed.select("doc", "version", "place"))
-    by_doc = removed.groupBy("doc", "version").agg(F.collect_set("place").alias("places"))
-    # The lists hold as many places as there are removed lines: that number
-    # decides whether they may be broadcast or are left to a shuffle.
-    limit = broadcast_row_limit(docs.sparkSession)
-    return F.broadcast(by_doc) if removed.count() <= limit else by_doc
+    firsts, _ = bounded(places.groupBy("root").agg(F.min(at).alias("first")))
+    by_doc = materialize(places.join(firsts, "root").where(~at.eqNullSafe(F.col("first")))
+                         .groupBy("doc", "version").agg(F.collect_set("place").alias("places")))
+    # The number of places in all lists decides whether they may be broadcast
+    # or are left to a shuffle.
+    n_removed = by_doc.agg(F.sum(F.size("places"))).first()[0] or 0
+    return F.broadcast(by_doc) if n_removed <= broadcast_row_limit(docs.sparkSession) else by_doc
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
