@@ -7,9 +7,9 @@ Every window of that length has an anchor: the short string within it whose
 hash is smallest.  Equal windows have equal anchors, so windows are compared
 only with those of the same anchor.  Neighbouring windows mostly share their
 anchor, and such a run of windows is compared as one: inside a repeated
-passage, whole runs are equal.  Only runs that share their anchor but not all
-their bytes, at the ends of passages and around edits, are compared window by
-window.
+passage, whole runs are equal.  At the ends of passages and around edits, runs
+share their anchor and what stands on one side of it, but not all their bytes.
+Only those are compared window by window.
 """
 
 from __future__ import annotations
@@ -19,17 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from domusflow.llm.tables import materialize
+from domusflow.settings import broadcast_row_limit
 
 LENGTH = 100
 ANCHOR = 32
 # Long texts are hashed piece by piece; pieces overlap so that no window is lost.
 PIECE = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_LOW_HALF = np.uint64((1 << 32) - 1)
 _BYTE_CODES = np.random.default_rng(13).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + _ODD
 
 
@@ -63,9 +65,13 @@ def _pieces(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield start, piece
 
 
-def window_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def window_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
     """The runs of windows with one anchor: the anchor's hash, the hash of all
-    bytes of the run, its first window and its number of windows."""
+    bytes of the run, two short hashes in one number, the run's first window and
+    its number of windows.
+
+    The short hashes are of the 64 bytes that end and that begin with the
+    anchor: every window of the run holds one of the two strings."""
     found = []
     for start, piece in _pieces(data):
         hashes = Hashes(piece)
@@ -86,10 +92,14 @@ def window_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         whole = _join(_join(hashes.half[first], hashes.half[(first + last) // 2]),
                       hashes.half[last] + count.astype(np.uint64) * _ODD)
         whole = _join(whole, (place[first] - first).astype(np.uint64))
-        found.append((hashes.anchor[place[first]].view(np.int64), whole.view(np.int64),
-                      first + start, count))
+        at = place[first]
+        left = hashes.half[np.maximum(at + ANCHOR - 64, 0)]
+        right = hashes.half[np.minimum(at, len(hashes.half) - 1)]
+        sides = (left & ~_LOW_HALF) | (right & _LOW_HALF)
+        found.append((hashes.anchor[at].view(np.int64), whole.view(np.int64),
+                      sides.view(np.int64), first + start, count))
     if not found:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 5
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
@@ -103,12 +113,13 @@ def _concat(parts: list[dict], names: list[str]) -> pd.DataFrame:
 
 
 def _runs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = ["anchor", "whole", "doc", "start", "count"]
+    names = ["anchor", "whole", "sides", "doc", "run"]
     for batch in batches:
         parts = []
         for doc, text in zip(batch["doc"], batch["text"]):
-            anchor, whole, start, count = window_runs(_bytes(text))
-            parts.append({"anchor": anchor, "whole": whole, "start": start, "count": count,
+            anchor, whole, sides, start, count = window_runs(_bytes(text))
+            parts.append({"anchor": anchor, "whole": whole, "sides": sides,
+                          "run": start * LENGTH + count,
                           "doc": np.full(len(start), doc, np.int64)})
         yield _concat(parts, names)
 
@@ -121,7 +132,7 @@ def _windows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             data = _bytes(text)
             wanted = np.zeros(len(data), bool)
             for run in runs:
-                wanted[run["start"]:run["start"] + run["count"]] = True
+                wanted[run // LENGTH:run // LENGTH + run % LENGTH] = True
             for start, piece in _pieces(data):
                 at = np.flatnonzero(wanted[start:start + len(piece) - LENGTH + 1])
                 if len(at):
@@ -130,41 +141,73 @@ def _windows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _concat(parts, names)
 
 
-def _kept(text: str | None, runs: list | None) -> tuple[int, int, int, bytes]:
+def _spans_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The maximal stretches of bytes that the repeated runs of each document
+    cover, as the start and end of each in turn."""
+    for batch in batches:
+        spans = []
+        for runs in batch["runs"]:
+            runs = np.sort(runs)
+            start, end = runs // LENGTH, runs // LENGTH + runs % LENGTH + LENGTH - 1
+            end = np.maximum.accumulate(end)
+            fresh = np.flatnonzero(start[1:] > end[:-1]) + 1
+            spans.append(np.column_stack([start[np.append(0, fresh)],
+                                          end[np.append(fresh - 1, -1)]]).ravel())
+        yield pd.DataFrame({"doc": batch["doc"], "spans": spans})
+
+
+def _kept(text: str | None, spans: np.ndarray | None) -> tuple[int, int, int, bytes]:
     data = _bytes(text)
-    edges = np.zeros(len(data) + 1, np.int64)
-    for run in (runs if runs is not None else []):
-        edges[run["start"]] += 1
-        edges[run["start"] + run["count"] + LENGTH - 1] -= 1
-    removed = np.cumsum(edges)[:-1] > 0
-    spans = int((np.diff(removed.astype(np.int8), prepend=0) == 1).sum())
-    return len(data), int(removed.sum()), spans, data[~removed].tobytes()
+    if spans is None:
+        return len(data), 0, 0, data.tobytes()
+    kept = np.ones(len(data), bool)
+    for start, end in spans.reshape(-1, 2):
+        kept[start:end] = False
+    return len(data), int(len(data) - kept.sum()), len(spans) // 2, data[kept].tobytes()
+
+
+def _listed(rows: DataFrame, size: Column) -> DataFrame:
+    """Stored lists by document, marked for broadcast if the checked number of
+    items in all of them allows."""
+    stored = materialize(rows)
+    n = stored.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(stored) if n <= broadcast_row_limit(rows.sparkSession) else stored
 
 
-def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Runs of windows that also start earlier: (``doc``, ``start``, ``count``)."""
+def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The stretches of bytes to remove: (``doc``, ``spans``), where ``spans``
+    lists each one's start and end."""
     texts = docs.where(F.octet_length(text) >= LENGTH).select(
         F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    runs = texts.mapInPandas(_runs_of,
-                             "anchor long, whole long, doc long, start long, count int")
+    # ``run`` is the run's first window times LENGTH, plus its number of windows.
+    runs = texts.mapInPandas(_runs_of, "anchor long, whole long, sides long, doc long, run long")
     alike = Window.partitionBy("anchor")
-    ordered = alike.orderBy("whole", "doc", "start")
+    ordered = alike.orderBy("whole", "doc", "run")
     shared = materialize(
         runs.withColumn("before", F.lag("whole").over(ordered))
         .withColumn("after", F.lead("whole").over(ordered))
         .withColumn("several", F.min("whole").over(alike) != F.max("whole").over(alike))
         .where("before is not null or after is not null")
-        .select("doc", "start", "count", "several",
-                F.coalesce(F.col("before") == F.col("whole"), F.lit(False)).alias("repeats"))
-        .where("repeats or several"))
-    run = F.struct("start", "count")
-    compared = (shared.where("not repeats").groupBy("doc").agg(F.collect_list(run).alias("runs")))
+        .withColumn("repeats", F.coalesce(F.col("before") == F.col("whole"), F.lit(False)))
+        .where("repeats or several")
+        .select("doc", "run", *[F.when(~F.col("repeats"), F.col(c)).alias(c)
+                                for c in ("anchor", "sides")]))
+    partly = shared.where("anchor is not null")
+    sides = F.shiftright("sides", 32), F.col("sides").bitwiseAND(F.lit((1 << 32) - 1))
+    for i, side in enumerate(sides):
+        partly = partly.withColumn(f"n{i}", F.count(F.lit(1)).over(
+            Window.partitionBy("anchor", side)))
+    partly = partly.where("n0 > 1 or n1 > 1")
+    compared = _listed(partly.groupBy("doc").agg(F.collect_list("run").alias("runs")),
+                       F.size("runs"))
     windows = texts.join(compared, "doc").mapInPandas(
         _windows_of, "window long, doc long, start long")
     earlier = Window.partitionBy("window").orderBy("doc", "start")
     single = (windows.withColumn("place", F.row_number().over(earlier)).where("place > 1")
-              .select("doc", "start", F.lit(1).alias("count")))
-    return shared.where("repeats").select("doc", "start", "count").union(single)
+              .select("doc", (F.col("start") * LENGTH + 1).alias("run")))
+    found = shared.where("anchor is null").select("doc", "run").union(single)
+    return _listed(found.groupBy("doc").agg(F.collect_list("run").alias("runs"))
+                   .mapInPandas(_spans_of, "doc long, spans array<long>"), F.size("spans"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -176,8 +219,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Keys must be whole numbers, different and not null.  Null texts count as
     empty, and texts shorter than 100 bytes lose nothing.
     """
-    found = repeated_windows(docs, key, text).groupBy("doc").agg(
-        F.collect_list(F.struct("start", "count")).alias("runs"))
+    found = repeated_spans(docs, key, text)
     schema = StructType([StructField(key, docs.schema[key].dataType)] + [
         StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
         + [StructField("kept_sha256", StringType())])
@@ -187,8 +229,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, value, runs in zip(batch["doc"], batch["text"], batch["runs"]):
-                *counts, kept = _kept(value, runs)
+            for doc, value, spans in zip(batch["doc"], batch["text"], batch["spans"]):
+                *counts, kept = _kept(value, spans)
                 row = (doc, *counts, hashlib.sha256(kept).hexdigest())
                 rows.append((*row, kept) if keep_bytes else row)
             yield pd.DataFrame(rows, columns=schema.names)
