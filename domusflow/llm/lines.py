@@ -19,19 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domusflow.llm.classes import Compare, alike_links, classes_of
-from domusflow.llm.tables import fresh_name, materialize
+from domusflow.llm.tables import fresh_name, materialize, stored
 from domusflow.operators.joins import bounded
 from domusflow.settings import broadcast_row_limit
 
 LEAST_WORDS = 5
 SIMILARITY = 0.8
-HASH_BITS = 64
+HASH_BITS, PART_BITS = 64, 16
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 
 
-def normalised(line: Column) -> Column:
-    """Lower-case words without ASCII punctuation."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[!-/:-@\[-`{-~\t\r]+", ""))
+def normalised(text: Column) -> Column:
+    """Lower-case lines without ASCII punctuation."""
+    return F.regexp_replace(F.lower(text), r"[!-/:-@\[-`{-~\t\r]+", "")
 
 
 def _word_letters(line: Column) -> Column:
@@ -45,35 +45,39 @@ def _word_letters(line: Column) -> Column:
 def _occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Every line that takes part: its document (key and text hash), place and
     normalised form."""
+    # The whole text is normalised at once: what follows may evaluate a line's
+    # own expressions several times.
     lines = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"),
-                        F.posexplode(F.split(text, "\n")).alias("place", "line"))
-    lines = lines.select("doc", "version", "place", normalised(F.col("line")).alias("line"))
+                        F.posexplode(F.split(normalised(F.col(text)), "\n"))
+                        .alias("place", "line")).withColumn("line", F.trim("line"))
     words = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit(""))) + 1
     return lines.where(words >= LEAST_WORDS).withColumn("node", F.xxhash64("line"))
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
     """(``node``, ``simhash``, ``rank``) of each distinct line; the more copies,
-    the lower the rank."""
-    # Grouped by the line itself, each line's words are then counted where it is.
-    distinct = lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
-    words = F.split("line", " ")
+    the lower the rank.  Copies of a line add up to the same majorities."""
+    split = lines.select("node", F.split("line", " ").alias("words"))
     # Pairs of words: single ones would make all lines of a language alike.
-    pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
-    # One sum counts two bits, 32 places apart: no line has 2^32 words.
-    half, two = HASH_BITS // 2, F.lit((1 << 32) + 1)
-    counts = distinct.select("line", "copies", F.explode(pairs).alias("h")).groupBy("line").agg(
-        F.count(F.lit(1)).alias("n"), F.max("copies").alias("copies"),
-        *[F.sum(F.shiftrightunsigned("h", i).bitwiseAND(two)).alias(f"b{i}") for i in range(half)])
-    ones = [F.col(f"b{i}").bitwiseAND(F.lit((1 << 32) - 1)) for i in range(half)]
-    ones += [F.shiftrightunsigned(f"b{i}", 32) for i in range(half)]
-    bits = [F.when(count * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), i))
-            .otherwise(F.lit(0).cast("long")) for i, count in enumerate(ones)]
-    simhash = bits[0]
-    for bit in bits[1:]:
-        simhash = simhash.bitwiseOR(bit)
-    return counts.select(F.xxhash64("line").alias("node"), simhash.alias("simhash"),
-                         (-F.col("copies")).alias("rank"))
+    # They are a column before they are exploded, so that exploding and counting
+    # compile into one loop; the outer form spares a check for empty arrays.
+    pairs = split.select("node", F.zip_with("words", F.slice("words", 2, 1 << 30),
+                                            lambda a, b: F.xxhash64(a, b)).alias("pairs"))
+    words = pairs.select("node", F.posexplode_outer("pairs").alias("at", "h"))
+    # Sixteen bits at a time: a row of 64 sums is too much code for the JVM to
+    # compile, and ran four times as long.
+    parts = words.select("node", "at", "h", F.explode(F.array(
+        *[F.lit(i) for i in range(0, HASH_BITS, PART_BITS)])).alias("shift"))
+    part = F.expr("shiftrightunsigned(h, shift)").alias("part")
+    counts = parts.select("node", "at", "shift", part).groupBy("node", "shift").agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("at") == 0).cast("long")).alias("copies"),
+        *[F.sum(F.shiftrightunsigned("part", i).bitwiseAND(F.lit(1))).alias(f"b{i}")
+          for i in range(PART_BITS)])
+    majority = sum((F.when(F.col(f"b{i}") * 2 > F.col("n"), 1 << i).otherwise(0)
+                    for i in range(PART_BITS)), F.lit(0)).cast("long")
+    return (counts.select("node", "copies", "shift", majority.alias("majority"))
+            .groupBy("node").agg(F.bit_or(F.expr("shiftleft(majority, shift)")).alias("simhash"),
+                                 (-F.max("copies")).alias("rank")))
 
 
 def _block_pairs(simhash: Column) -> Column:
@@ -86,7 +90,7 @@ def _block_pairs(simhash: Column) -> Column:
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    similarity: float = SIMILARITY) -> DataFrame:
     """Places of the lines to remove: (``doc``, ``version``, ``places``)."""
-    lines = _occurrences(docs, key, text)
+    lines = stored(_occurrences(docs, key, text))
     signed = materialize(simhashes(lines))
 
     def prepare(nodes: DataFrame) -> Compare:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domusflow.operators.joins import materialize
+from domusflow.settings import ensure_checkpoint_dir
 
-__all__ = ["materialize", "read", "in_fold", "text_hash", "fresh_name"]
+__all__ = ["materialize", "stored", "read", "in_fold", "text_hash", "fresh_name"]
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -21,6 +24,14 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a compressed table beside the session's checkpoints, for
+    wide rows of which later steps read different columns."""
+    folder = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether a key falls in one of ``folds`` parts by the CRC-32 of its text."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
