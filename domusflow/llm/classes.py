@@ -1,57 +1,107 @@
-"""Classes of alike items from shared hash buckets, without all pairs.
+"""Classes of alike items from shared hash buckets.
 
-Items that share a bucket are candidates.  Comparing all pairs of a bucket
-would square its size, so its members are first compared with its few most
+Items that share a bucket are candidates.  In small buckets all pairs are
+compared.  In large ones the members are first compared with the few most
 typical ones, one after the other: in a group of near copies, those are the
-original or the copies nearest to it, which nearly all others are alike.  Only
-the members that are alike none of them are compared with one another.
-Verified links then join items into classes.
+original or the copies nearest to it, which nearly all others are alike.
+Verified links join items into classes.  Members of a large bucket that are
+then still in different classes are compared with one another, so the classes
+are those of comparing all pairs, while the pairs inside a class are spared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domusflow.llm.tables import materialize
 
 PIVOTS = 3
+SMALL_BUCKET = 4
+BLOCK = 1000
 Compare = Callable[[DataFrame], DataFrame]
 
 
-def alike_links(keys: DataFrame, prepare: Callable[[DataFrame], Compare]) -> DataFrame:
-    """Verified links (``node``, ``pivot``) between members of common buckets.
+def alike_classes(keys: DataFrame, prepare: Callable[[DataFrame], Compare],
+                  similarity: float) -> DataFrame:
+    """The class of every node that is alike another: (``node``, ``root``).
 
-    ``keys`` has ``node``, ``bucket`` and ``rank``, which is lowest for typical
-    nodes.  ``prepare`` takes the nodes that have candidates and returns the
-    comparison: from distinct pairs (``node``, ``pivot``) to those alike.
+    ``keys`` has ``node``, ``bucket``, ``size`` and ``rank``, which is lowest for
+    typical nodes.  Of two alike nodes, the smaller has at least ``similarity``
+    times the size of the larger.  ``prepare`` takes the nodes that have
+    candidates and returns the comparison: from distinct pairs (``node``,
+    ``pivot``) to those alike.
     """
-    shared = (keys.groupBy("bucket").agg(F.min("node").alias("one"), F.max("node").alias("other"))
-              .where("one != other").select("bucket"))
+    shared = (keys.groupBy("bucket").agg(F.min("node").alias("one"), F.max("node").alias("other"),
+                                         F.count(F.lit(1)).alias("n"))
+              .where("one != other").select("bucket", (F.col("n") > SMALL_BUCKET).alias("large")))
     members = materialize(keys.join(shared, "bucket").distinct())
     alike = prepare(members.select("node").distinct())
-    pivots_left, left = members, members.select("node", "bucket")
-    links = []
+    near = (F.least("size", "pivot_size") * (1 + 1e-9)
+            >= similarity * F.greatest("size", "pivot_size"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return materialize(alike(pairs.where(near).select("node", "pivot").distinct()))
+
+    small = members.where("not large").select("bucket", "node", "size")
+    links = [linked(small.join(_as_pivots(small), "bucket").where("node > pivot"))]
+    large = members.where("large").drop("large")
+    pivots_left, left = large, large.select("node", "bucket", "size")
     for _ in range(PIVOTS):
         pivots = materialize(pivots_left.groupBy("bucket")
-                             .agg(F.min(F.struct("rank", "node")).alias("first"))
-                             .select("bucket", F.col("first.node").alias("pivot")))
+                             .agg(F.min(F.struct("rank", "node", "size")).alias("first"))
+                             .select("bucket", F.col("first.node").alias("pivot"),
+                                     F.col("first.size").alias("pivot_size")))
         pairs = left.join(pivots, "bucket").where("node != pivot")
-        links.append(materialize(alike(pairs.select("node", "pivot").distinct())))
-        # A pivot is done too: it has been compared with all that are left.
+        links.append(linked(pairs))
         left = materialize(pairs.join(links[-1], ["node", "pivot"], "left_anti")
-                           .select("node", "bucket"))
-        pivots_left = pivots_left.join(
-            pivots.withColumnRenamed("pivot", "node"), ["bucket", "node"], "left_anti")
-    rest = (left.join(left.select("bucket", F.col("node").alias("pivot")), "bucket")
-            .where("node > pivot").select("node", "pivot").distinct())
-    links.append(materialize(alike(rest)))
-    found = links[0]
-    for more in links[1:]:
-        found = found.union(more)
-    return found.distinct()
+                           .select("node", "bucket", "size"))
+        pivots_left = pivots_left.join(pivots.select("bucket", F.col("pivot").alias("node")),
+                                       ["bucket", "node"], "left_anti")
+    found = reduce(DataFrame.union, links).distinct()
+    roots = materialize(classes_of(found))
+    bridges = linked(_pairs_across(large, roots))
+    return roots if bridges.isEmpty() else classes_of(found.union(bridges))
+
+
+def _as_pivots(members: DataFrame) -> DataFrame:
+    return members.withColumnsRenamed({"node": "pivot", "size": "pivot_size"})
+
+
+def _pairs_across(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of members of one bucket that are in different classes.
+
+    All members outside a bucket's largest class meet all others.  Both sides
+    are dealt into blocks, so that no task gets a whole bucket.
+    """
+    placed = materialize(members.join(roots, "node", "left").select(
+        "bucket", "node", "size", F.coalesce("root", "node").alias("root")))
+    mixed = (placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"),
+                                    F.sum("n").alias("n"))
+             .where(F.col("n") > F.col("main.n"))
+             .select("bucket", F.col("main.root").alias("main"),
+                     F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("rows"),
+                     F.ceil(F.col("n") / BLOCK).alias("columns")))
+    placed = placed.join(mixed, "bucket")
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+    def each(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    outside = placed.where("root != main").select(
+        "bucket", "node", "size", "root", own("rows").alias("row"), each("columns").alias("column"))
+    others = _as_pivots(placed.select(
+        "bucket", "node", "size", F.col("root").alias("pivot_root"),
+        (F.col("root") == F.col("main")).alias("in_main"), each("rows").alias("row"),
+        own("columns").alias("column")))
+    return (outside.join(others, ["bucket", "row", "column"])
+            .where("root != pivot_root and (in_main or node > pivot)"))
 
 
 def classes_of(links: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domusflow.llm.classes import Compare, alike_links, classes_of
+from domusflow.llm.classes import Compare, alike_classes
 from domusflow.llm.tables import fresh_name, materialize, stored
 from domusflow.operators.joins import bounded
 from domusflow.settings import broadcast_row_limit
@@ -113,8 +113,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
         return alike
 
-    keys = signed.select("node", "rank", F.explode(_block_pairs(F.col("simhash"))).alias("bucket"))
-    roots = classes_of(alike_links(keys, prepare))
+    keys = signed.select("node", "rank", F.lit(1).alias("size"),
+                         F.explode(_block_pairs(F.col("simhash"))).alias("bucket"))
+    roots = alike_classes(keys, prepare, similarity)
 
     # Only lines with copies or alike lines take part from here on.
     groups, _ = bounded(signed.where("rank < -1").select("node").join(roots, "node", "full")

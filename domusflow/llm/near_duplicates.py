@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domusflow.llm.classes import Compare, alike_links, classes_of
+from domusflow.llm.classes import Compare, alike_classes
 from domusflow.llm.decontamination import words_of
 from domusflow.llm.tables import fresh_name, materialize
 
@@ -162,15 +162,11 @@ def duplicate_texts(docs: DataFrame, text: str = "text",
         keyed, "node binary, rank int, size double, keys array<long>"))
 
     def prepare(nodes: DataFrame) -> Compare:
-        needed = materialize(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
-                             .join(signed.select("node", "size").distinct(), "node"))
+        needed = materialize(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
         pivots = needed.select(*[F.col(c).alias(f"pivot_{c}") for c in needed.columns])
-        # Sets whose sizes differ too much cannot be alike.
-        sizes = (F.least("size", "pivot_size") * (1 + 1e-9)
-                 >= similarity * F.greatest("size", "pivot_size"))
         return lambda pairs: (
             pairs.withColumnRenamed("pivot", "pivot_node").join(needed, "node")
-            .join(pivots, "pivot_node").where(sizes)
+            .join(pivots, "pivot_node")
             .select("node", "text", F.col("pivot_node").alias("pivot"), "pivot_text")
             .mapInPandas(compare, "node binary, pivot binary"))
 
@@ -184,8 +180,8 @@ def duplicate_texts(docs: DataFrame, text: str = "text",
                 same.append(weighted_jaccard(shingles(a), of_pivot, idf) >= similarity)
             yield batch.loc[same, ["node", "pivot"]]
 
-    keys = signed.select("node", "rank", F.explode("keys").alias("bucket"))
-    return classes_of(alike_links(keys, prepare))
+    keys = signed.select("node", "rank", "size", F.explode("keys").alias("bucket"))
+    return alike_classes(keys, prepare, similarity)
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
