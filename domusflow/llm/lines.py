@@ -1,20 +1,19 @@
 """Fuzzy line deduplication: one occurrence of each group of alike lines stays.
 
 1. Lines are normalised (case, punctuation, spacing) and exact copies counted.
-2. Each distinct line gets a 64-bit SimHash of its pairs of neighbouring words.
-3. The SimHash is cut into five blocks.  Lines whose hashes differ in at most
-   three bits agree in two blocks at least, so lines are joined on every pair of
-   blocks.
-4. Candidates are verified by the edit distance between their words.
-5. Of every connected group of lines, the first occurrence stays.
+2. A changed word alters two pairs of neighbouring words.  So of two lines within
+   d edits of each other, each has at most 2 d pairs that the other lacks, and in
+   any common order of all pairs, the first 2 d + 1 pairs of both lines have one
+   in common.  Those are the keys of a line; rare pairs come first.
+3. Lines with a common key are candidates, verified by the edit distance between
+   their words.
+4. Of every connected group of lines, the first occurrence stays.
 
 Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +24,8 @@ from domusflow.settings import broadcast_row_limit
 
 LEAST_WORDS = 5
 SIMILARITY = 0.8
-HASH_BITS, PART_BITS = 64, 16
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+SAMPLE_LINES = 20_000
+FREQUENT_PAIRS = 5000
 
 
 def normalised(text: Column) -> Column:
@@ -54,67 +53,68 @@ def _occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
     return lines.where(words >= LEAST_WORDS).withColumn("node", F.xxhash64("line"))
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """(``node``, ``simhash``, ``rank``) of each distinct line; the more copies,
-    the lower the rank.  Copies of a line add up to the same majorities."""
-    split = lines.select("node", F.split("line", " ").alias("words"))
-    # Pairs of words: single ones would make all lines of a language alike.
-    # They are a column before they are exploded, so that exploding and counting
-    # compile into one loop; the outer form spares a check for empty arrays.
-    pairs = split.select("node", F.zip_with("words", F.slice("words", 2, 1 << 30),
-                                            lambda a, b: F.xxhash64(a, b)).alias("pairs"))
-    words = pairs.select("node", F.posexplode_outer("pairs").alias("at", "h"))
-    # Sixteen bits at a time: a row of 64 sums is too much code for the JVM to
-    # compile, and ran four times as long.
-    parts = words.select("node", "at", "h", F.explode(F.array(
-        *[F.lit(i) for i in range(0, HASH_BITS, PART_BITS)])).alias("shift"))
-    part = F.expr("shiftrightunsigned(h, shift)").alias("part")
-    counts = parts.select("node", "at", "shift", part).groupBy("node", "shift").agg(
-        F.count(F.lit(1)).alias("n"), F.sum((F.col("at") == 0).cast("long")).alias("copies"),
-        *[F.sum(F.shiftrightunsigned("part", i).bitwiseAND(F.lit(1))).alias(f"b{i}")
-          for i in range(PART_BITS)])
-    majority = sum((F.when(F.col(f"b{i}") * 2 > F.col("n"), 1 << i).otherwise(0)
-                    for i in range(PART_BITS)), F.lit(0)).cast("long")
-    return (counts.select("node", "copies", "shift", majority.alias("majority"))
-            .groupBy("node").agg(F.bit_or(F.expr("shiftleft(majority, shift)")).alias("simhash"),
-                                 (-F.max("copies")).alias("rank")))
-
-
-def _block_pairs(simhash: Column) -> Column:
-    blocks = [F.shiftrightunsigned(simhash, at).bitwiseAND(F.lit((1 << size) - 1))
-              for at, size in BLOCKS]
-    return F.array(*[F.shiftleft(a, 17).bitwiseOR(F.shiftleft(b, 4)).bitwiseOR(F.lit(i))
-                     for i, (a, b) in enumerate(combinations(blocks, 2))])
+def _word_pairs(line: Column, together: int) -> Column:
+    """A number for each pair of neighbouring words, with the line's ends as
+    words (or for each word, if ``together`` is 1).  Pairs of many letters, which
+    are rare in any language, have low numbers."""
+    words = F.split(line, " ")
+    first = F.concat(F.array(F.lit("")), words) if together == 2 else words
+    second = F.concat(words, F.array(F.lit(""))) if together == 2 else words
+    return F.zip_with(first, second, lambda a, b: F.shiftleft(
+        63 - F.least(F.lit(63), F.length(a) + F.length(b)).cast("long"), 56)
+        .bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 8)))
+
+
+def _edits(words: Column, similarity: float) -> Column:
+    """The most edits between alike lines of which the longer has ``words``."""
+    return F.floor(words * (1 - similarity) + 1e-9).cast("int")
+
+
+def line_keys(lines: DataFrame, similarity: float) -> DataFrame:
+    """Each distinct line: ``node``, ``rank`` (the more copies, the lower),
+    ``size`` in words, ``letters`` and ``keys``."""
+    # Below one half, a line may have no pair of words left in common.
+    together = 2 if similarity >= 0.5 else 1
+    share = SAMPLE_LINES / max(1, lines.count())
+    sample = lines.where(F.xxhash64("node") / 2.0 ** 64 + 0.5 < share).dropDuplicates(["node"])
+    frequent = (sample.select(F.explode(_word_pairs(F.col("line"), together)).alias("pair"))
+                .groupBy("pair").count().where("count > 2")
+                .orderBy(F.desc("count"), "pair").limit(FREQUENT_PAIRS).collect())
+    # The order only decides how many candidates there are, not which alike
+    # lines are found: frequent pairs of words go last.
+    last = F.expr(f"transform(pairs, p -> if(p in ({', '.join(str(r['pair']) for r in frequent)}),"
+                  " p | shiftleft(1L, 62), p))") if frequent else F.col("pairs")
+    longest = F.floor(F.col("size") / similarity + 1e-9)
+    return (lines.groupBy("node", "line").agg((-F.count(F.lit(1))).alias("rank"))
+            .select("node", "rank", _word_letters(F.col("line")).alias("letters"),
+                    _word_pairs(F.col("line"), together).alias("pairs"))
+            .withColumn("size", F.length("letters"))
+            .select("node", "rank", "size", "letters", F.array_distinct(F.slice(
+                F.sort_array(last), 1, together * _edits(longest, similarity) + 1)).alias("keys")))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    similarity: float = SIMILARITY) -> DataFrame:
     """Places of the lines to remove: (``doc``, ``version``, ``places``)."""
     lines = stored(_occurrences(docs, key, text))
-    signed = materialize(simhashes(lines))
+    signed = stored(line_keys(lines, similarity))
 
     def prepare(nodes: DataFrame) -> Compare:
         few, _ = bounded(nodes)  # broadcast if its checked size allows, else shuffled
-        needed = materialize(lines.select("node", "line").join(few, "node", "left_semi")
-                             .distinct()
-                             .select("node", _word_letters(F.col("line")).alias("letters")))
-        needed = needed.withColumn("length", F.length("letters"))
+        needed = materialize(signed.select("node", "letters").join(few, "node", "left_semi"))
         pivots = needed.select(*[F.col(c).alias(f"pivot_{c}") for c in needed.columns])
-        longer = F.greatest("length", "pivot_length")
-        allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
+        letters, others = F.col("letters"), F.col("pivot_letters")
+        allowed = _edits(F.greatest(F.length(letters), F.length(others)), similarity)
 
         def alike(pairs: DataFrame) -> DataFrame:
             both = (pairs.withColumnRenamed("pivot", "pivot_node").join(needed, "node")
-                    .join(pivots, "pivot_node")
-                    .where(longer - F.least("length", "pivot_length") <= allowed))
-            distance = F.call_function("levenshtein", F.col("letters"), F.col("pivot_letters"),
-                                       allowed)
+                    .join(pivots, "pivot_node"))
+            distance = F.call_function("levenshtein", letters, others, allowed)
             return both.where(distance >= 0).select("node", F.col("pivot_node").alias("pivot"))
 
         return alike
 
-    keys = signed.select("node", "rank", F.lit(1).alias("size"),
-                         F.explode(_block_pairs(F.col("simhash"))).alias("bucket"))
+    keys = signed.select("node", "rank", "size", F.explode("keys").alias("bucket"))
     roots = alike_classes(keys, prepare, similarity)
 
     # Only lines with copies or alike lines take part from here on.
