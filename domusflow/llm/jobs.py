@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domusflow.llm import (decontamination, licences, lines, near_duplicates, neighbours, packing,
-                           quality, repeats, sharding, toxicity)
+from domusflow.llm import (decontamination, divergence, licences, lines, near_duplicates,
+                           neighbours, packing, quality, repeats, sharding, spelling, toxicity)
+from domusflow.llm.exact_duplicates import duplicate_texts
 from domusflow.llm.tables import in_fold, read
 
 
@@ -78,3 +79,23 @@ def removed_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without strings of 100 bytes that occur
     earlier in the corpus."""
     return repeats.remove_repeats(read(spark, root, "documents"), keep_bytes=False)
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far every two sources of a language differ, and by which terms each
+    source stands out."""
+    return divergence.source_divergence(read(spark, root, "documents"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """All frequent words with the more frequent word each may be a misspelling of."""
+    return spelling.spelling_variants(read(spark, root, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Which of all documents with the same text stays.  The earlier half of the
+    documents is the indexed history in which the later half is looked up."""
+    docs = read(spark, root, "documents")
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    earlier = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
+    return duplicate_texts(docs.where(earlier), docs.where(~earlier))
