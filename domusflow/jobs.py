@@ -10,11 +10,15 @@ valuation date is ``spark.domusflow.asOf`` (2026-07-01 unless set).
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domusflow.functions import listing as L
 from domusflow.functions.text import trimmed
+from domusflow.operators.joins import materialize
 from domusflow.operators.keys import assign_dense_keys
 from domusflow.plans import monitoring as M
 from domusflow.plans import quality as Q
@@ -23,9 +27,12 @@ from domusflow.plans import reports as Rep
 from domusflow.plans import silver as Sil
 from domusflow.plans import statistics as S
 from domusflow.plans import star as St
+from domusflow.plans.dashboard import dashboard_visuals
 from domusflow.settings import as_of_date
+from domusflow.sources import bronze
+from domusflow.sources.feed import split_feed_lines, typed_feed_rows
 from domusflow.sources.tables import ListingSource
-from domusflow.sources.warehouse import DERIVED, Build, Warehouse
+from domusflow.sources.warehouse import Build, Warehouse
 
 
 # --- shared building blocks --------------------------------------------------
@@ -51,16 +58,15 @@ def _chain(name: str) -> F.Column:
 
 
 def _new_build(spark: SparkSession, root: str) -> Build:
-    """Silver and the star, built and stored anew."""
+    """The star, built and stored anew."""
     return R.build_star(_source(spark, root), Warehouse.for_source(spark, root),
                         as_of_date(spark))
 
 
 def _current_build(spark: SparkSession, root: str) -> Build:
-    """Silver and the star, reused from storage while the inputs are
-    unchanged."""
-    return R.current_build(_source(spark, root), Warehouse.for_source(spark, root),
-                           as_of_date(spark))
+    """The star, reused from storage while the inputs are unchanged."""
+    return R.current_star(_source(spark, root), Warehouse.for_source(spark, root),
+                          as_of_date(spark))
 
 
 def _star_view(spark: SparkSession, root: str) -> DataFrame:
@@ -317,8 +323,8 @@ def impute_energy_rating(spark: SparkSession, root: str) -> DataFrame:
 
 def build_silver_listings(spark: SparkSession, root: str) -> DataFrame:
     """Builds and stores silver_listings; returns the stored table."""
-    build = Warehouse.for_source(spark, root).new_build(DERIVED)
-    return R.store_silver(_source(spark, root), build, as_of_date(spark))
+    return R.read_silver(R.build_silver_alone(
+        _source(spark, root), Warehouse.for_source(spark, root), as_of_date(spark)))
 
 
 def deduplicate_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -327,9 +333,11 @@ def deduplicate_listings(spark: SparkSession, root: str) -> DataFrame:
     return Sil.deduplicate(Sil.cleaned_rows(prep, src.city_lookup))
 
 
-def _current_silver(spark: SparkSession, root: str) -> DataFrame:
+def _current_silver(spark: SparkSession, root: str, with_sources: bool = False) -> DataFrame:
     """The stored silver while the inputs are unchanged, else rebuilt."""
-    return R.read_silver(_current_build(spark, root))
+    build = R.current_silver(_source(spark, root), Warehouse.for_source(spark, root),
+                             as_of_date(spark))
+    return R.read_silver(build, with_sources)
 
 
 def derive_property_age(spark: SparkSession, root: str) -> DataFrame:
@@ -359,7 +367,7 @@ def silver_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, root: str) -> DataFrame:
     """Fill sources of the current silver (stored with it)."""
-    return Q.imputation_audit(R.read_silver(_current_build(spark, root), with_sources=True))
+    return Q.imputation_audit(_current_silver(spark, root, with_sources=True))
 
 
 # --- bronze monitoring ---------------------------------------------------------------
@@ -440,8 +448,8 @@ def check_key_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_star_consistency(spark: SparkSession, root: str) -> DataFrame:
-    build = _current_build(spark, root)
-    return Q.check_star_consistency(R.read_silver(build), R.read_star(build))
+    star = R.read_star(_current_build(spark, root))
+    return Q.check_star_consistency(_current_silver(spark, root), star)
 
 
 # --- market reports -------------------------------------------------------------------
@@ -522,19 +530,39 @@ def approx_median_price_per_m2_by_city(spark: SparkSession, root: str) -> DataFr
 # --- ingest and refresh -------------------------------------------------------------
 
 def ingest_listing_files(spark: SparkSession, root: str) -> DataFrame:
-    """Parses the export lines, appends new good rows to bronze and bad
-    lines to the quarantine; returns the typed good rows."""
-    warehouse = Warehouse.for_source(spark, root)
-    return R.ingest_feed_lines(_source(spark, root).feed_lines, warehouse)
+    """Parses the export lines and loads new files into bronze, bad lines into the
+    quarantine; returns the typed good rows."""
+    lines, warehouse = _source(spark, root).feed_lines, Warehouse.for_source(spark, root)
+    split = materialize(split_feed_lines(lines))
+    files, load = bronze.new_files(lines, warehouse), F.lit(dt.datetime.now())
+    if not files.isEmpty():
+        bronze.store_files(split, files, warehouse, load, uuid.uuid4().hex)
+    return typed_feed_rows(split, load)
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """The daily refresh; returns the 23-assertion report of the run (the
-    run's status is recorded in ``checks/refresh_runs``)."""
+    """The daily refresh; returns the 23-assertion report of the run (its steps are
+    logged in ``checks/refresh_log``)."""
     warehouse = Warehouse.for_source(spark, root)
     return R.refresh_warehouse(spark, root, warehouse, as_of_date(spark)).report
 
 
+def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """All visuals of the dashboard over the gold that the refresh published."""
+    build = R.published_build(spark, root, Warehouse.for_source(spark, root), as_of_date(spark))
+    return dashboard_visuals(R.read_star(build))
+
+
+def withdraw_export_file(spark: SparkSession, root: str) -> DataFrame:
+    """The published silver after the last export file was loaded and taken back,
+    in a warehouse of its own."""
+    source = _source(spark, root)
+    warehouse = Warehouse(spark, f"{Warehouse.for_source(spark, root).root}-withdrawal")
+    bronze.load_lines(source.feed_lines, warehouse)
+    last = source.feed_lines.agg(F.max("file_name")).first()[0]
+    return R.read_silver(R.withdraw_export_file(source, warehouse, last, as_of_date(spark)))
+
+
 # --- operations -----------------------------------------------------------------------
 
 def refresh_run_history(spark: SparkSession, root: str) -> DataFrame:
@@ -542,6 +570,11 @@ def refresh_run_history(spark: SparkSession, root: str) -> DataFrame:
     return M.refresh_run_history(_source(spark, root).table("refresh_log"))
 
 
+def refresh_step_times(spark: SparkSession, root: str) -> DataFrame:
+    """When each step of each logged refresh attempt began and ended, and how."""
+    return M.refresh_step_times(_source(spark, root).table("refresh_log"))
+
+
 def late_listing_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Which listing months and loads have records that came late."""
     src = _source(spark, root)

@@ -2,7 +2,7 @@
 
 Each ``.sql`` file in this folder states one result in DuckDB SQL over the
 input tables registered as views (``listing_raw``, ``city_lookup``,
-``type_bounds``, ``dashboard_filters``).  Statements may read the shared
+``type_bounds``, ``dashboard_filters``, ``refresh_log``).  Statements may read the shared
 relations ``prep`` (raw rows with normalised keys), ``silver`` and the star
 tables; ``statement`` puts the needed relations in front as CTEs.  They are
 an independent statement of the results the Spark jobs must reproduce, and
@@ -103,6 +103,7 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "price_trend_by_country": ("price_trend_by_country", ["star"]),
     "filter_listings": ("filter_listings", ["star"]),
     "filtered_market_kpis": ("filtered_market_kpis", ["star"]),
+    "refresh_step_times": ("refresh_step_times", []),
 }
 
 # Statements embedded in others, by placeholder.

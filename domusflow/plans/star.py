@@ -11,6 +11,7 @@ shuffle, where AQE splits skewed partitions.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -76,15 +77,20 @@ def build_star(silver: DataFrame) -> Star:
     return Star(location, prop, date, fact)
 
 
-def star_view(star: Star, stored: bool = True) -> DataFrame:
+def star_view(star: Star, stored: bool = True,
+              attributes: Collection[str] | None = None) -> DataFrame:
     """The fact joined to its dimensions by key: the flat table the market
     reports read.  A NULL key gives NULL attributes.  ``stored`` says the
     dimensions are read from storage, so they are only counted, not
-    materialised again, before the broadcast decision."""
-    store = not stored
-    out = lookup_join(star.fact_listing, star.dim_location, "location_key", store=store)
-    out = lookup_join(out, star.dim_property, "property_key", store=store)
-    out = lookup_join(out, star.dim_date.select("date_key", "year", "month", "quarter"),
-                      "date_key", store=store)
-    fact_cols = star.fact_listing.columns
-    return out.select(*fact_cols, *LOCATION_KEY, *PROPERTY_KEY, "year", "month", "quarter")
+    materialised again, before the broadcast decision.  With ``attributes``,
+    only the dimensions that hold one of them are joined."""
+    out, columns = star.fact_listing, star.fact_listing.columns
+    for dimension, key, held in (
+            (star.dim_location, "location_key", LOCATION_KEY),
+            (star.dim_property, "property_key", PROPERTY_KEY),
+            (star.dim_date, "date_key", ["year", "month", "quarter"])):
+        wanted = [c for c in held if attributes is None or c in attributes]
+        if wanted:
+            out = lookup_join(out, dimension.select(key, *wanted), key, store=not stored)
+            columns = columns + wanted
+    return out.select(*columns)

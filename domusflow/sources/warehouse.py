@@ -7,7 +7,8 @@ When all its tables are complete, one small record names the build; readers
 look up the newest record of their scope and keep that build's path.  What an
 interrupted build left behind has no record and is never read.
 
-Bronze only grows: each ingest adds a folder of its own below the table.
+Bronze only grows: each ingest adds a folder of its own below the table
+(see ``bronze``).
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 
 from domusflow.settings import warehouse_root
 
-# Builds published by the refresh, and builds made from listing_raw alone.
-PUBLISHED, DERIVED = "published", "derived"
+# Builds published by the refresh, and silver and stars made from listing_raw alone.
+PUBLISHED, SILVER_ONLY, DERIVED = "published", "silver", "derived"
 RECORD = "build string, as_of date, inputs string, finished_at timestamp"
 
 
@@ -89,15 +89,14 @@ class Warehouse:
         try:
             return (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
                     .parquet(f"{self.root}/{table}"))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def append(self, df: DataFrame, table: str) -> None:
         df.write.parquet(f"{self.root}/{table}/{uuid.uuid4().hex}")
 
-    def append_new(self, df: DataFrame, table: str, key: Sequence[str]) -> None:
-        """Append the rows of ``df`` whose ``key`` is not in the table yet."""
-        stored = self.read_appended(table, df.schema)
-        if stored is not None:
-            df = df.join(stored.select(*key), list(key), "left_anti")
-        self.append(df, table)
+    def write_part(self, df: DataFrame, table: str, part: str) -> None:
+        """Write a named part of a table, or write it again after a failure."""
+        df.write.mode("overwrite").parquet(f"{self.root}/{table}/{part}")

@@ -1,65 +1,47 @@
-"""Stream export lines into bronze, exactly once across stops and restarts.
+"""Stream export lines into bronze, each file once across stops and restarts.
 
 Export lines land as Parquet files (``file_name``, ``line_no``, ``line``) in
-a landing folder, each export file's lines together.  A Structured
-Streaming file source reads them with the declared schema; each micro-batch
-is parsed exactly like the batch ingest and written with ``foreachBatch``:
-
-* good rows and bad lines each to a folder of the batch, below the bronze and
-  the quarantine table, which a replay of the batch writes again.  Its name
-  holds the batch number and a digest of the checkpoint's path, so streams with
-  different checkpoints never share one;
-* the file source records which files belong to batch ``n`` in the
-  checkpoint before the batch runs, so after a crash the same batch is
-  replayed with the same files and overwrites its own folders, and a
-  committed batch is never run again.
-
-Together this appends every line once, with the micro-batch time as
-``load_timestamp``.
+a landing folder, each export file's lines together.  A Structured Streaming
+file source reads them with the declared schema, and each micro-batch is loaded
+like a batch ingest.  The checkpoint records which landed files belong to a batch
+before it runs, so after a crash the same batch is repeated under the same name; the
+ledger of loaded files then tells whether it was complete.  Files that a batch
+refresh or another stream has loaded are passed over.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from domusflow.plans.refresh import bronze_state, publish
 from domusflow.sources import schemas
-from domusflow.sources.feed import quarantined_lines, split_feed_lines, typed_feed_rows
-
-
-def _write_batch(bronze_path: str, quarantine_path: str, checkpoint_path: str):
-    stream = hashlib.sha1(checkpoint_path.rstrip("/").encode()).hexdigest()[:12]
+from domusflow.sources.bronze import load_lines
+from domusflow.sources.run_log import LOAD, RunLog
+from domusflow.sources.tables import ListingSource
+from domusflow.sources.warehouse import PUBLISHED, Build, Warehouse
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        load = F.localtimestamp()
-        split = split_feed_lines(batch).persist()
-        try:
-            typed_feed_rows(split, load).write.mode("overwrite").parquet(
-                f"{bronze_path}/stream-{stream}-{batch_id}")
-            quarantined_lines(split, load).write.mode("overwrite").parquet(
-                f"{quarantine_path}/stream-{stream}-{batch_id}")
-        finally:
-            split.unpersist()
 
-    return write
-
-
-def start_feed_stream(spark: SparkSession, landing_path: str, bronze_path: str,
-                      quarantine_path: str, checkpoint_path: str,
+def start_feed_stream(warehouse: Warehouse, landing_path: str, checkpoint_path: str,
                       max_files_per_trigger: int | None = None,
                       available_now: bool = False,
                       processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest stream; ``available_now`` processes what has landed
     and stops, otherwise it runs every ``processing_time``."""
-    reader = (spark.readStream.schema(schemas.FEED_LINES)
+    stream = hashlib.sha1(checkpoint_path.rstrip("/").encode()).hexdigest()[:12]
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_lines(batch, Warehouse(batch.sparkSession, warehouse.root),
+                   f"stream-{stream}-{batch_id}")
+
+    reader = (warehouse.spark.readStream.schema(schemas.FEED_LINES)
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.parquet(landing_path).writeStream
-              .foreachBatch(_write_batch(bronze_path, quarantine_path, checkpoint_path))
+    writer = (reader.parquet(landing_path).writeStream.foreachBatch(load)
               .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -68,7 +50,15 @@ def start_feed_stream(spark: SparkSession, landing_path: str, bronze_path: str,
     return writer.start()
 
 
-def read_streamed_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The rows the stream appended, in bronze layout."""
-    return (spark.read.schema(schemas.BRONZE_FEED).option("recursiveFileLookup", "true")
-            .parquet(bronze_path))
+def refresh_from_stream(source: ListingSource, warehouse: Warehouse, landing_path: str,
+                        checkpoint_path: str, as_of: dt.date,
+                        max_files_per_trigger: int | None = None) -> Build:
+    """Load what has landed, and publish silver and gold anew if bronze has
+    changed since they were published.  Run it as often as the tables should
+    follow the feed; stopped at any point, the next run goes on from there."""
+    log = RunLog(warehouse, as_of)
+    with log.step(LOAD):
+        start_feed_stream(warehouse, landing_path, checkpoint_path, max_files_per_trigger,
+                          available_now=True).awaitTermination()
+    current = warehouse.latest_build(PUBLISHED, as_of, bronze_state(source, warehouse))
+    return current or publish(source, warehouse, as_of, log).build

@@ -8,7 +8,8 @@ import math
 import duckdb
 import pandas as pd
 
-FEED_TABLES = ["listing_raw", "city_lookup", "type_bounds", "dashboard_filters", "feed_lines"]
+FEED_TABLES = ["listing_raw", "city_lookup", "type_bounds", "dashboard_filters", "feed_lines",
+               "refresh_log"]
 
 
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:

@@ -13,12 +13,14 @@ from domusflow import jobs
 from domusflow.functions.aggregates import exact_mean
 from domusflow.functions.listing import parse_price
 from domusflow.plans import refresh as R
+from domusflow.plans import reports as Rep
 from domusflow.plans.monitoring import refresh_run_history
+from domusflow.plans.star import star_view
 from domusflow.settings import warehouse_root
 from domusflow.sources.feed import split_feed_lines
 from domusflow.sources.schemas import REFRESH_LOG
 from domusflow.sources.tables import ListingSource
-from domusflow.sources.warehouse import DERIVED, PUBLISHED, Warehouse
+from domusflow.sources.warehouse import DERIVED, PUBLISHED, SILVER_ONLY, Warehouse
 
 AS_OF = dt.date(2026, 7, 1)
 
@@ -41,8 +43,45 @@ def test_an_interrupted_build_is_never_read(spark, data_dir, warehouse):
     source = ListingSource(spark, f"{data_dir}/sf0.001")
     R.store_silver(source, warehouse.new_build(DERIVED), AS_OF)
     assert warehouse.latest_build(DERIVED) is None
-    build = R.current_build(source, warehouse, AS_OF)
-    assert R.current_build(source, warehouse, AS_OF).root == build.root
+    for current in (R.current_silver, R.current_star):
+        build = current(source, warehouse, AS_OF)
+        assert current(source, warehouse, AS_OF) == build
+
+
+def test_the_silver_job_records_its_build(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    built = jobs.build_silver_listings(spark, root)
+    latest = Warehouse.for_source(spark, root).latest_build(SILVER_ONLY)
+    assert built.inputFiles() == R.read_silver(latest).inputFiles()
+
+
+def test_the_dashboard_shows_the_published_gold(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    warehouse = Warehouse.for_source(spark, root)
+    shown = jobs.publish_dashboard(spark, root).collect()
+    published = warehouse.latest_build(PUBLISHED)
+    view = star_view(R.read_star(published))
+    by_visual = {}
+    for r in shown:
+        by_visual.setdefault(r["visual"], {}).setdefault(
+            (r["scope"], r["label"], r["number"]), {})[r["measure"]] = r["value"]
+    assert len(by_visual) == 13
+    expected = {}
+    for visual, rows in by_visual.items():
+        for row in getattr(Rep, visual)(view).collect():
+            row = row.asDict()
+            scope = row.pop("scope", "all" if visual == "market_kpis" else "group")
+            label = next((row.pop(c) for c in ("country", "city", "property_type", "energy_rating")
+                          if c in row), None)
+            number = row.pop("bin_start", None)
+            if "year" in row:
+                number = row.pop("year") * 100.0 + row.pop("month")
+            expected.setdefault(visual, {})[
+                "all" if scope == "all" else "group", label, number] = row
+    assert by_visual == expected
+    assert sum(len(m) for rows in by_visual.values() for m in rows.values()) == len(shown)
+    jobs.publish_dashboard(spark, root)
+    assert warehouse.latest_build(PUBLISHED) == published
 
 
 def test_reports_leave_the_published_tables_alone(spark, data_dir):

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
+import pytest
 from pyspark.sql import functions as F
 
 from domusflow import jobs
-from domusflow.sources import schemas
+from domusflow.plans import refresh as R
+from domusflow.plans.monitoring import refresh_run_history, refresh_step_times
+from domusflow.settings import warehouse_root
+from domusflow.sources import bronze as B
+from domusflow.sources.run_log import BUILD, CHECK, LOAD, RunLog, read_run_log
+from domusflow.sources.tables import ListingSource
 from domusflow.sources.warehouse import Warehouse
 
 
@@ -16,9 +25,7 @@ def test_ingest_appends_each_line_once(spark, data_dir):
     warehouse = Warehouse.for_source(spark, root)
     again = jobs.ingest_listing_files(spark, root)
     assert good.count() == again.count()
-    bronze = warehouse.read_appended("bronze/feed_listings", schemas.BRONZE_FEED)
-    quarantine = warehouse.read_appended("bronze/feed_quarantine",
-                                         "file_name string, line_no long")
+    bronze, quarantine = B.read_feed_listings(warehouse), B.read_quarantine(warehouse)
     assert bronze.count() == good.count()
     assert bronze.select("file_name", "line_no").distinct().count() == bronze.count()
     assert quarantine.select("file_name", "line_no").distinct().count() == quarantine.count()
@@ -34,6 +41,86 @@ def test_refresh_report_has_23_assertions(spark, data_dir):
     checks = {(r["check"], r["column_name"]) for r in report}
     assert ("unique", "listing_id") in checks
     assert all(r["passed"] == (r["failures"] == 0) for r in report)
-    runs = Warehouse.for_source(spark, root).read_appended(
-        "checks/refresh_runs", "status string").collect()
-    assert runs and runs[-1]["status"] in ("failed", "succeeded")
+    log = read_run_log(Warehouse.for_source(spark, root))
+    failing = sorted(f"{r['check']}:{r['column_name']}" for r in report if not r["passed"])
+    runs = refresh_run_history(log).collect()
+    assert all(r["status"] == ("failed" if failing else "succeeded") for r in runs)
+    assert all(r["failing_assertions"] == failing for r in runs)
+    steps = refresh_step_times(log).collect()
+    assert {(r["step"], r["status"]) for r in steps} == {(s, "finished") for s in (LOAD, BUILD, CHECK)}
+
+
+AS_OF = dt.date(2026, 7, 1)
+LINES = "file_name string, line_no long, line string"
+
+
+@pytest.fixture
+def warehouse(spark):
+    return Warehouse(spark, f"{warehouse_root(spark)}/test-{uuid.uuid4().hex}")
+
+
+def lines_of(spark, *names):
+    """Made-up export files with one good and one bad line each."""
+    return spark.createDataFrame(
+        [(n, i + 1, line) for n in names for i, line in enumerate(["7" + "," * 15, "bad"])], LINES)
+
+
+def file_names(rows):
+    return sorted(r["file_name"] for r in rows.collect())
+
+
+def test_files_are_loaded_once(spark, warehouse):
+    assert B.read_feed_listings(warehouse) is None
+    assert B.load_lines(lines_of(spark, "a", "b"), warehouse)
+    assert not B.load_lines(lines_of(spark, "b", "a"), warehouse)
+    assert B.load_lines(lines_of(spark, "b", "c"), warehouse)
+    for read in (B.read_feed_listings, B.read_quarantine):
+        assert file_names(read(warehouse)) == ["a", "b", "c"]
+
+
+def test_a_killed_ingest_is_repeated_and_a_simultaneous_one_loses(spark, warehouse, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(B, "FEED_FILES", "bronze/\0")  # fails once the lines are written
+        with pytest.raises(Exception):
+            B.load_lines(lines_of(spark, "a"), warehouse, "first")
+    assert B.read_feed_listings(warehouse) is None
+    seen_by_both = B.new_files(lines_of(spark, "a"), warehouse)
+    assert B.load_lines(lines_of(spark, "a"), warehouse, "first")
+    B.store_files(B.split_feed_lines(lines_of(spark, "a")), seen_by_both, warehouse,
+                  F.localtimestamp(), "second")
+    assert file_names(B.read_feed_listings(warehouse)) == ["a"]
+
+
+def test_a_withdrawn_file_stays_away(spark, data_dir, warehouse):
+    source = ListingSource(spark, f"{data_dir}/sf0.001")
+    before = R.refresh_warehouse(spark, source.root, warehouse, AS_OF)
+    B.load_lines(lines_of(spark, "faulty"), warehouse)
+    with_file = R.publish(source, warehouse, AS_OF, RunLog(warehouse, AS_OF)).silver
+    assert with_file.count() == before.silver.count() + 1
+    build = R.withdraw_export_file(source, warehouse, "faulty", AS_OF)
+    after = R.read_silver(build)
+    assert after.exceptAll(before.silver).isEmpty() and before.silver.exceptAll(after).isEmpty()
+    assert not B.load_lines(lines_of(spark, "faulty"), warehouse)
+    assert "faulty" not in file_names(B.read_quarantine(warehouse))
+    assert R.withdraw_export_file(source, warehouse, "faulty", AS_OF) == build
+
+
+def test_failed_and_killed_runs_can_be_told(spark, data_dir, warehouse, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    with monkeypatch.context() as patch:
+        patch.setattr(R, "store_star", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            R.refresh_warehouse(spark, root, warehouse, AS_OF, run_id=5)
+    RunLog(warehouse, AS_OF, run_id=6).write((LOAD, "started", None, None, None))
+
+    def status():
+        return {r["run_id"]: r["status"] for r in
+                refresh_run_history(read_run_log(warehouse)).collect()}
+
+    assert status() == {5: "failed", 6: "incomplete"}
+    retried = R.refresh_warehouse(spark, root, warehouse, AS_OF, run_id=5)
+    assert status() == {5: "failed" if retried.failed else "succeeded", 6: "incomplete"}
+    attempts = refresh_step_times(read_run_log(warehouse)).where("run_id = 5").collect()
+    assert sorted((r["attempt"], r["step"], r["status"]) for r in attempts) == [
+        (1, BUILD, "failed"), (1, LOAD, "finished"),
+        (2, BUILD, "finished"), (2, CHECK, "finished"), (2, LOAD, "finished")]
