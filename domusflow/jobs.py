@@ -20,6 +20,7 @@ from domusflow.functions import listing as L
 from domusflow.functions.text import trimmed
 from domusflow.operators.joins import materialize
 from domusflow.operators.keys import assign_dense_keys
+from domusflow.plans import history, pricing, relistings
 from domusflow.plans import monitoring as M
 from domusflow.plans import quality as Q
 from domusflow.plans import refresh as R
@@ -579,3 +580,20 @@ def late_listing_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Which listing months and loads have records that came late."""
     src = _source(spark, root)
     return M.late_listing_arrivals(src.listing_raw, src.city_lookup)
+
+
+# --- market analysis -------------------------------------------------------------------
+
+def listing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every listing with its period of validity."""
+    return history.listing_history(_prep(spark, root))
+
+
+def estimate_listing_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's market price, estimated from others, beside its asking price."""
+    return pricing.estimate_prices(_current_silver(spark, root, with_sources=True))
+
+
+def find_relisted_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that advertise the same home under different ids."""
+    return relistings.relisted_properties(_current_silver(spark, root, with_sources=True))

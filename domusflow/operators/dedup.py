@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampType
+from pyspark.sql.types import DataType, DateType, NumericType, TimestampType
 
 
 @dataclass(frozen=True)
@@ -22,35 +22,45 @@ class SortKey:
     descending: bool = False
 
 
-def _order_fields(df: DataFrame, order: Sequence[SortKey]) -> list[Column]:
-    """Struct fields whose ascending order is the requested order with NULLs
-    last: a NULL flag first, then the value (negated for descending)."""
+def _reversed(c: Column, dtype: DataType) -> Column:
+    """A value whose ascending order is the descending order of ``c``."""
+    if isinstance(dtype, DateType):
+        return -F.unix_date(c)
+    if isinstance(dtype, TimestampType):
+        return -F.unix_micros(c)
+    if isinstance(dtype, NumericType):
+        return -c
+    raise TypeError(f"descending order on {dtype} is not supported")
+
+
+def _restored(c: Column, dtype: DataType) -> Column:
+    """The value that ``_reversed`` was given."""
+    if isinstance(dtype, DateType):
+        return F.date_from_unix_date(-c)
+    if isinstance(dtype, TimestampType):
+        return F.timestamp_micros(-c)
+    return (-c).cast(dtype)
+
+
+def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[SortKey]) -> DataFrame:
+    """One row per combination of ``key`` columns, NULL or not: the row that
+    sorts first under ``order``, NULLs last.
+
+    The compared struct has a NULL flag and a value for each order column, from
+    which the row is rebuilt, so every column is shuffled once; other columns
+    ride along behind them."""
+    keys = [key] if isinstance(key, str) else list(key)
     types = {f.name: f.dataType for f in df.schema.fields}
-    fields: list[Column] = []
-    for i, key in enumerate(order):
-        c = F.col(key.column)
-        fields.append(c.isNull().alias(f"n{i}"))
-        if key.descending:
-            dtype = types[key.column]
-            if isinstance(dtype, DateType):
-                value = -F.unix_date(c)
-            elif isinstance(dtype, TimestampType):
-                value = -F.unix_micros(c)
-            elif isinstance(dtype, NumericType):
-                value = -c
-            else:
-                raise TypeError(f"descending order on {dtype} is not supported")
-            fields.append(value.alias(f"v{i}"))
-        else:
-            fields.append(c.alias(f"v{i}"))
-    return fields
-
-
-def first_per_key(df: DataFrame, key: str, order: Sequence[SortKey]) -> DataFrame:
-    """One row per non-NULL and NULL ``key`` alike: the row that sorts first
-    under ``order``; columns not in ``order`` ride along as payload."""
-    payload = [c for c in df.columns if c != key]
-    ordered = _order_fields(df, order)
-    packed = F.struct(*ordered, F.struct(*[F.col(c) for c in payload]).alias("row"))
-    return (df.groupBy(key).agg(F.min(packed).alias("_first"))
-            .select(key, *[F.col(f"_first.row.{c}").alias(c) for c in payload]))
+    fields, values = [], {}
+    for i, k in enumerate(order):
+        c, dtype = F.col(k.column), types[k.column]
+        fields += [c.isNull().alias(f"n{i}"),
+                   (_reversed(c, dtype) if k.descending else c).alias(f"v{i}")]
+        v = F.col(f"_first.v{i}")
+        values[k.column] = _restored(v, dtype) if k.descending else v
+    for c in df.columns:
+        if c not in values and c not in keys:
+            fields.append(F.col(c))
+            values[c] = F.col(f"_first.{c}")
+    return df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first")).select(
+        *keys, *[values[c].alias(c) for c in df.columns if c not in keys])
