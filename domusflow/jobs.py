@@ -242,14 +242,14 @@ def impute_country(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_neighborhood(spark: SparkSession, root: str) -> DataFrame:
     rows, stats = _records(spark, root)
-    rows = rows.join(stats.neighborhood, "city_key", "left")
+    rows = stats.neighborhood.attach(rows, "city_key")
     return rows.select("listing_id", F.col("neighborhood").alias("raw_neighborhood"),
                        F.col("city").alias("raw_city"), _chain("neighborhood"))
 
 
 def _with_measures_and_fallbacks(spark: SparkSession, root: str) -> DataFrame:
     rows, stats = _records(spark, root)
-    rows = rows.join(stats.measures, "type", "left")
+    rows = stats.measures.attach(rows, "type")
     return Sil.attach_global_stats(rows, stats)
 
 
@@ -298,21 +298,21 @@ def impute_condition(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_heating(spark: SparkSession, root: str) -> DataFrame:
     rows, stats = _records(spark, root)
-    rows = rows.join(stats.heating, "type", "left")
+    rows = stats.heating.attach(rows, "type")
     return rows.select("listing_id", "type", F.col("heating_type").alias("raw_heating"),
                        _chain("heating_type"))
 
 
 def impute_parking(spark: SparkSession, root: str) -> DataFrame:
     rows, stats = _records(spark, root)
-    rows = rows.join(stats.parking, ["type", "surface_range"], "left")
+    rows = stats.parking.attach(rows, ["type", "surface_range"])
     return rows.select("listing_id", "type", F.col("surface_m2").alias("raw_surface"),
                        F.col("parking").alias("raw_parking"), _chain("parking"))
 
 
 def impute_energy_rating(spark: SparkSession, root: str) -> DataFrame:
     rows, stats = _records(spark, root)
-    rows = rows.join(stats.energy, ["type", "year_range", "heating_key"], "left")
+    rows = stats.energy.attach(rows, ["type", "year_range", "heating_key"])
     rows = Sil.attach_global_stats(rows, stats)
     return rows.select("listing_id", "type", F.col("year_built").alias("raw_year_built"),
                        F.col("heating_type").alias("raw_heating"),

@@ -66,22 +66,21 @@ def _with_all_scope(per_group: DataFrame, overall: DataFrame, group: str,
             .unionByName(per_group.select(F.lit(scope_name).alias("scope"), group, *cols)))
 
 
-def _medians_with_empty_groups(star: DataFrame, keys: list[str], value: str,
-                               median_name: str) -> DataFrame:
-    """Exact median of ``value`` per group, groups without a value included
-    (listings 0, median NULL)."""
-    return exact_median(star.select(*keys, value), keys, value, median_name, "listings",
-                        include_empty_groups=True)
-
-
 def median_price_per_m2(star: DataFrame) -> DataFrame:
-    """Exact median price per m² overall and per country."""
-    per_country = _medians_with_empty_groups(star, ["country"], "price_per_m2",
-                                             "median_price_per_m2")
-    overall = _medians_with_empty_groups(star, [], "price_per_m2", "median_price_per_m2")
-    return _with_all_scope(per_country, overall, "country", "country").select(
-        "scope", "country", F.col("listings").cast("long").alias("listings"),
-        "median_price_per_m2")
+    """Exact median price per m² overall and per country, groups without a value
+    included (listings 0, median NULL).  Each listing counts for both levels, so
+    one pair of passes serves them."""
+    levels = F.array(F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("country")),
+                     F.struct(F.lit("country").alias("scope"), "country"))
+    medians = exact_median(star.select("price_per_m2", F.inline(levels)), ["scope", "country"],
+                           "price_per_m2", "median_price_per_m2", "listings",
+                           include_empty_groups=True)
+    # Without any listing, the overall row is still there.
+    whole = star.sparkSession.range(1).select(F.lit("all").alias("scope"))
+    overall = whole.join(medians.where("scope = 'all'"), "scope", "left").select(
+        "scope", "country", F.coalesce("listings", F.lit(0)).alias("listings"), "median_price_per_m2")
+    return medians.where("scope = 'country'").unionByName(overall).select(
+        "scope", "country", F.col("listings").cast("long").alias("listings"), "median_price_per_m2")
 
 
 def _histogram(star: DataFrame, column: str, width: float) -> DataFrame:

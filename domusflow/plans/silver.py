@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from domusflow.functions import listing as L
 from domusflow.operators.dedup import SortKey, first_per_key
-from domusflow.operators.joins import bounded, lookup_join
+from domusflow.operators.joins import Lookup, bounded, lookup_join, materialize
 from domusflow.plans import statistics as S
+from domusflow.settings import broadcast_row_limit
 from domusflow.sources.schemas import AUDITED_COLUMNS, CLEANED_COLUMNS, SILVER_COLUMNS
 
 
@@ -44,11 +45,11 @@ SURVIVOR_ORDER = [SortKey("listing_date", True), SortKey("price", True)] + [
 class FillStatistics:
     """The fill tables, keyed the way the records look them up."""
 
-    neighborhood: DataFrame   # city_key -> neighborhood_mode
-    heating: DataFrame        # type -> heating_mode
-    energy: DataFrame         # type, year_range, heating_key -> energy_mode
-    parking: DataFrame        # type, surface_range -> parking_mode
-    measures: DataFrame       # type -> type_avg_surface, type_median_rooms, type_median_floor
+    neighborhood: Lookup      # city_key -> neighborhood_mode
+    heating: Lookup           # type -> heating_mode
+    energy: Lookup            # type, year_range, heating_key -> energy_mode
+    parking: Lookup           # type, surface_range -> parking_mode
+    measures: Lookup          # type -> type_avg_surface, type_median_rooms, type_median_floor
     fallbacks: DataFrame      # one row of table-wide values
 
 
@@ -58,42 +59,35 @@ GLOBAL_COLUMNS = ["avg_price", "avg_surface", "median_rooms", "median_bathrooms"
 
 def fill_statistics(prep: DataFrame) -> FillStatistics:
     """The fill tables from two aggregation passes over the raw rows, each
-    stored once and marked for broadcast after a row-count check: every
-    mode (the table-wide rating mode included) from one pass, the per-type
-    measures and the table-wide fallbacks from a second (a rollup)."""
-    modes, small = bounded(S.fill_modes(prep))
-    parts = S.split_fill_modes(modes)
+    stored once: every mode (the table-wide rating mode included) from one pass,
+    the per-type measures and the table-wide fallbacks from a second (a rollup).
+    Each table is broadcast if its own row count allows."""
+    limit = broadcast_row_limit(prep.sparkSession)
+    modes = materialize(S.fill_modes(prep))
+    sizes = dict(modes.groupBy("mode").count().collect())  # one row per mode
+    parts = {name: Lookup(part, sizes.get(name, 0) <= limit)
+             for name, part in S.split_fill_modes(modes).items()}
     measures, small_measures = bounded(S.measures_with_totals(prep))
     per_type = measures.where(~F.col("total")).select(
         "type", "type_avg_surface", "type_median_rooms", "type_median_floor")
     # The rollup has exactly one total row; the rating mode at most one row.
     totals = measures.where(F.col("total")).select(*GLOBAL_COLUMNS)
-    fallbacks = totals.join(parts.pop("energy_global").select(
+    fallbacks = totals.join(parts.pop("energy_global").table.select(
         F.col("energy_global_mode").alias("global_energy_mode")), how="left")
-    if small:
-        parts = {name: F.broadcast(part) for name, part in parts.items()}
-    return FillStatistics(
-        neighborhood=parts["neighborhood"],
-        heating=parts["heating"],
-        energy=parts["energy"],
-        parking=parts["parking"],
-        measures=F.broadcast(per_type) if small_measures else per_type,
-        fallbacks=fallbacks,
-    )
+    return FillStatistics(**parts, measures=Lookup(per_type, small_measures), fallbacks=fallbacks)
 
 
 def attach_group_stats(rows: DataFrame, stats: FillStatistics) -> DataFrame:
     """Per-city and per-type fills, by plain equality (NULL keys match
     nothing)."""
-    out = rows.join(stats.neighborhood, "city_key", "left")
-    out = out.join(stats.heating, "type", "left")
-    return out.join(stats.measures, "type", "left")
+    out = stats.neighborhood.attach(rows, "city_key")
+    return stats.measures.attach(stats.heating.attach(out, "type"), "type")
 
 
 def attach_bucketed_stats(rows: DataFrame, stats: FillStatistics) -> DataFrame:
     """Rating mode by (type, era, heating) and parking mode by (type, band)."""
-    out = rows.join(stats.energy, ["type", "year_range", "heating_key"], "left")
-    return out.join(stats.parking, ["type", "surface_range"], "left")
+    out = stats.energy.attach(rows, ["type", "year_range", "heating_key"])
+    return stats.parking.attach(out, ["type", "surface_range"])
 
 
 def attach_global_stats(rows: DataFrame, stats: FillStatistics) -> DataFrame:

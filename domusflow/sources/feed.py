@@ -19,10 +19,11 @@ Text is kept exactly as received: cleaning happens later, in silver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from domusflow.functions.listing import INTEGER_PATTERN, finite_double
+from domusflow.operators.joins import lookup_join, materialize
 from domusflow.sources.schemas import FEED_COLUMNS, NUMERIC_FEED_COLUMNS
 
 HEADER_LINE = ",".join(FEED_COLUMNS)
@@ -43,18 +44,26 @@ REASON_LISTING_ID = "bad_listing_id"
 REASON_NUMBER = "bad_number"
 
 
-def read_export_files(spark, path: str) -> DataFrame:
-    """Export files under ``path`` as (file_name, line_no, line) rows.
-
-    Each file is read whole (export files are bounded, up to a few thousand
-    records) and split at newlines; lines are numbered from 1 in file order
-    and a file's trailing newline does not make an extra empty line.  Files
-    are read in parallel, one task per file or group of small files."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    body = F.regexp_replace("value", "\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Export files under ``path`` as (file_name, line_no, line) rows, with
+    lines numbered from 1 in file order.
+
+    Spark splits large files, and several tasks read one.  A line's number is its
+    place within its split plus the lines of the file's earlier splits, of which
+    there is one row each.  The lines are stored first, so that both are counted on
+    the same rows."""
+    lines = materialize(spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")))
+    splits = lines.groupBy("file_name", "start").agg(F.min("id").alias("first"),
+                                                     F.count(F.lit(1)).alias("n"))
+    earlier = (Window.partitionBy("file_name").orderBy("start")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = splits.select("file_name", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0))
+                                                  - F.col("first")).alias("shift"))
+    return lookup_join(lines, before, ["file_name", "start"]).select(
+        "file_name", (F.col("id") + F.col("shift") + 1).alias("line_no"), "line")
 
 
 def _field_value(raw: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from domusflow.sources.feed import (
     HEADER_LINE,
     quarantined_lines,
+    read_export_files,
     split_feed_lines,
     typed_feed_rows,
 )
@@ -55,8 +56,6 @@ def test_read_export_files(spark, tmp_path):
     # Made-up export files for the test.
     (tmp_path / "a.csv").write_text(HEADER_LINE + "\n" + GOOD + "\n\n" + GOOD + "\r\n")
     (tmp_path / "b.csv").write_text(HEADER_LINE + "\n" + GOOD)
-    from domusflow.sources.feed import read_export_files
-
     rows = read_export_files(spark, str(tmp_path)).collect()
     by_file = {}
     for r in rows:
@@ -67,6 +66,22 @@ def test_read_export_files(spark, tmp_path):
     assert split.where("reason is null").count() == 3
 
 
+def test_several_tasks_number_the_lines_of_one_file(spark, tmp_path):
+    # Made-up lines of uneven length, with blank ones.
+    text = {name: ["x" * (i * step % 23) + str(i) if i % 7 else "" for i in range(3000)]
+            for name, step in (("a.csv", 5), ("b.csv", 11))}
+    for name, lines in text.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_export_files(spark, str(tmp_path))
+        assert rows.select(F.spark_partition_id()).distinct().count() > 4
+        got = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]): r["line"] for r in rows.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {(name, i + 1): line for name, lines in text.items() for i, line in enumerate(lines)}
+
+
 def test_very_long_quoted_field(spark):
     # A made-up line whose quoted neighborhood is 51,000 characters long.
     neighborhood = "a, " * 17000

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from domusflow import jobs
 from domusflow.plans.silver import build_silver
+from domusflow.settings import BROADCAST_ROWS_KEY
 from domusflow.sources.tables import ListingSource
 
 
@@ -23,6 +25,24 @@ def test_silver_plan_has_no_python_and_no_cartesian(spark, data_dir):
     assert "BroadcastHashJoin" in plan
 
 
+def test_only_fill_tables_over_the_limit_are_shuffled(spark, data_dir):
+    src = ListingSource(spark, f"{data_dir}/sf0.001")
+
+    def silver():
+        return build_silver(src.listing_raw, src.city_lookup, src.type_bounds, dt.date(2026, 7, 1))
+
+    expected = silver().collect()
+    spark.conf.set(BROADCAST_ROWS_KEY, "15")
+    try:
+        limited = silver()
+        plan = _plan(limited)
+        assert re.search(r"SortMergeJoin \[city_key#\d+, _salt", plan)
+        assert re.search(r"BroadcastHashJoin \[type#\d+\]", plan)
+        assert sorted(map(str, limited.collect())) == sorted(map(str, expected))
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_KEY)
+
+
 def test_star_grain(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     checks = {r["check"]: r["failures"] for r in jobs.check_star_consistency(spark, root).collect()}
