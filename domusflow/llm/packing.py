@@ -55,7 +55,8 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Tokens such as <|endoftext|> are one id wherever a text spells them.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.memo: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
@@ -67,7 +68,7 @@ class TokenEncoder:
         return np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not LATIN_TEXT.fullmatch(text):
+        if any(token in text for token in self.added) or not LATIN_TEXT.fullmatch(text):
             return self._ids(text)
         parts = PART.findall(text)
         memo = self.memo

@@ -14,9 +14,7 @@ ODD = ["", "it's 'tis 'S", "  a  b \n\n c\t\td  ", "²½12ab §¶ x_y", "a b 
 
 
 def plain_ids(text):
-    tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(PATH).encode(text or "", add_special_tokens=False).ids
 
 
 def test_encoder_equals_the_tokenizer():
