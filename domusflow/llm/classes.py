@@ -7,6 +7,10 @@ original or the copies nearest to it, which nearly all others are alike.
 Verified links join items into classes.  Members of a large bucket that are
 then still in different classes are compared with one another, so the classes
 are those of comparing all pairs, while the pairs inside a class are spared.
+
+Thousands of items may share most buckets and yet not be alike, for example
+texts with a common passage.  For these a caller can name finer keys, of which
+alike items still have one in common.
 """
 
 from __future__ import annotations
@@ -23,10 +27,11 @@ PIVOTS = 3
 SMALL_BUCKET = 4
 BLOCK = 1000
 Compare = Callable[[DataFrame], DataFrame]
+Keys = Callable[[DataFrame], DataFrame]
 
 
 def alike_classes(keys: DataFrame, prepare: Callable[[DataFrame], Compare],
-                  similarity: float) -> DataFrame:
+                  similarity: float, finer: Keys | None = None) -> DataFrame:
     """The class of every node that is alike another: (``node``, ``root``).
 
     ``keys`` has ``node``, ``bucket``, ``size`` and ``rank``, which is lowest for
@@ -34,6 +39,11 @@ def alike_classes(keys: DataFrame, prepare: Callable[[DataFrame], Compare],
     times the size of the larger.  ``prepare`` takes the nodes that have
     candidates and returns the comparison: from distinct pairs (``node``,
     ``pivot``) to those alike.
+
+    ``finer`` takes the nodes of large buckets that hold several classes and
+    returns new keys for them: ``node``, ``bucket``, ``size`` and ``left``, the
+    most that the node can share with another one if this is the first key that
+    they have in common.
     """
     shared = (keys.groupBy("bucket").agg(F.min("node").alias("one"), F.max("node").alias("other"),
                                          F.count(F.lit(1)).alias("n"))
@@ -63,7 +73,10 @@ def alike_classes(keys: DataFrame, prepare: Callable[[DataFrame], Compare],
                                        ["bucket", "node"], "left_anti")
     found = reduce(DataFrame.union, links).distinct()
     roots = materialize(classes_of(found))
-    bridges = linked(_pairs_across(large, roots))
+    mixed = _mixed_buckets(large.withColumn("left", F.col("size")), roots)
+    if finer is not None:
+        mixed = _mixed_buckets(finer(mixed.select("node").distinct()), roots)
+    bridges = linked(_pairs_across(mixed, similarity))
     return roots if bridges.isEmpty() else classes_of(found.union(bridges))
 
 
@@ -71,14 +84,11 @@ def _as_pivots(members: DataFrame) -> DataFrame:
     return members.withColumnsRenamed({"node": "pivot", "size": "pivot_size"})
 
 
-def _pairs_across(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of members of one bucket that are in different classes.
-
-    All members outside a bucket's largest class meet all others.  Both sides
-    are dealt into blocks, so that no task gets a whole bucket.
-    """
+def _mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their class, the
+    bucket's largest class and the numbers of blocks to deal its members into."""
     placed = materialize(members.join(roots, "node", "left").select(
-        "bucket", "node", "size", F.coalesce("root", "node").alias("root")))
+        "bucket", "node", "size", "left", F.coalesce("root", "node").alias("root")))
     mixed = (placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"),
                                     F.sum("n").alias("n"))
@@ -86,8 +96,16 @@ def _pairs_across(members: DataFrame, roots: DataFrame) -> DataFrame:
              .select("bucket", F.col("main.root").alias("main"),
                      F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("rows"),
                      F.ceil(F.col("n") / BLOCK).alias("columns")))
-    placed = placed.join(mixed, "bucket")
+    return placed.join(mixed, "bucket")
 
+
+def _pairs_across(placed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of members of one bucket that are in different classes and can share
+    enough to be alike.
+
+    All members outside a bucket's largest class meet all others.  Both sides
+    are dealt into blocks, so that no task gets a whole bucket.
+    """
     def own(blocks: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(blocks))
 
@@ -95,12 +113,16 @@ def _pairs_across(members: DataFrame, roots: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
     outside = placed.where("root != main").select(
-        "bucket", "node", "size", "root", own("rows").alias("row"), each("columns").alias("column"))
+        "bucket", "node", "size", "left", "root", own("rows").alias("row"),
+        each("columns").alias("column"))
     others = _as_pivots(placed.select(
-        "bucket", "node", "size", F.col("root").alias("pivot_root"),
-        (F.col("root") == F.col("main")).alias("in_main"), each("rows").alias("row"),
-        own("columns").alias("column")))
-    return (outside.join(others, ["bucket", "row", "column"])
+        "bucket", "node", "size", F.col("left").alias("pivot_left"),
+        F.col("root").alias("pivot_root"), (F.col("root") == F.col("main")).alias("in_main"),
+        each("rows").alias("row"), own("columns").alias("column")))
+    # What both share is at least this part of their sizes together.
+    enough = (F.least("left", "pivot_left") * (1 + 1e-9)
+              >= similarity / (1 + similarity) * (F.col("size") + F.col("pivot_size")))
+    return (outside.join(others, ["bucket", "row", "column"]).where(enough)
             .where("root != pivot_root and (in_main or node > pivot)"))
 
 

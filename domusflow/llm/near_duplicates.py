@@ -7,6 +7,9 @@
    weighted Jaccard similarity.
 3. Samples are banded: texts with a whole band in common are candidates.
 4. Candidates are compared by their exact weighted Jaccard similarity.
+5. Texts that share a long passage meet in many bands without being alike.  They
+   are matched by their rarest shingles instead: alike texts have one in common
+   within the first fifth of their weight.
 
 Document frequencies are counted over the whole corpus in a table of fixed
 size, where a shingle's hash names its cell.  Cells are shared, which adds the
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from domusflow.llm.classes import Compare, alike_classes
 from domusflow.llm.decontamination import words_of
 from domusflow.llm.tables import fresh_name, materialize
+from domusflow.operators.joins import bounded
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -136,6 +140,22 @@ def weighted_jaccard(a: tuple, b: tuple, idf: np.ndarray) -> float:
     return least / (total - least) if total else 0.0
 
 
+def rare_shingles(text: str, idf: np.ndarray,
+                  similarity: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """The shingles of which any alike text has at least one, the weight of each
+    together with all more frequent ones, and the weight of the whole text.
+
+    Take the rarest shingle that two texts share.  All rarer ones of either text
+    are missing in the other, so they weigh at most 1 - similarity of the text."""
+    hashes, counts = shingles(text)
+    order = np.lexsort((hashes, -idf[_cells(hashes)]))
+    weights = (counts * idf[_cells(hashes)])[order]
+    total = weights.sum()
+    left = total - (weights.cumsum() - weights)
+    first = left >= similarity * total * (1 - 1e-9)
+    return hashes[order][first].view(np.int64), left[first], total
+
+
 def duplicate_texts(docs: DataFrame, text: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """Classes of near-duplicate texts: (``node``, ``root``), digests of a text
@@ -180,8 +200,23 @@ def duplicate_texts(docs: DataFrame, text: str = "text",
                 same.append(weighted_jaccard(shingles(a), of_pivot, idf) >= similarity)
             yield batch.loc[same, ["node", "pivot"]]
 
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [rare_shingles(value, idf, similarity) for value in batch["text"]]
+            yield pd.DataFrame({"node": batch["node"], "size": [total for _, _, total in found],
+                                "buckets": [hashes for hashes, _, _ in found],
+                                "lefts": [left for _, left, _ in found]})
+
+    def finer(nodes: DataFrame) -> DataFrame:
+        few, _ = bounded(nodes)
+        return (texts.join(few, "node", "left_semi").mapInPandas(
+            rarest, "node binary, size double, buckets array<long>, lefts array<double>")
+            .dropDuplicates(["node"])
+            .select("node", "size", F.inline(F.arrays_zip(F.col("buckets").alias("bucket"),
+                                                          F.col("lefts").alias("left")))))
+
     keys = signed.select("node", "rank", "size", F.explode("keys").alias("bucket"))
-    return alike_classes(keys, prepare, similarity)
+    return alike_classes(keys, prepare, similarity, finer)
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
