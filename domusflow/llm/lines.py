@@ -22,7 +22,7 @@ from domusflow.llm.tables import fresh_name, materialize, stored
 from domusflow.operators.joins import bounded
 from domusflow.settings import broadcast_row_limit
 
-LEAST_WORDS = 5
+LEAST_WORDS = 1
 SIMILARITY = 0.8
 SAMPLE_LINES = 20_000
 FREQUENT_PAIRS = 5000
@@ -41,7 +41,7 @@ def _word_letters(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def _occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
+def _occurrences(docs: DataFrame, key: str, text: str, least_words: int) -> DataFrame:
     """Every line that takes part: its document (key and text hash), place and
     normalised form."""
     # The whole text is normalised at once: what follows may evaluate a line's
@@ -49,8 +49,24 @@ def _occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
     lines = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"),
                         F.posexplode(F.split(normalised(F.col(text)), "\n"))
                         .alias("place", "line")).withColumn("line", F.trim("line"))
-    words = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit(""))) + 1
-    return lines.where(words >= LEAST_WORDS).withColumn("node", F.xxhash64("line"))
+    return (lines.where((_n_words(F.col("line")) >= least_words) & (F.col("line") != ""))
+            .withColumn("node", F.xxhash64("line")))
+
+
+def _n_words(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """One occurrence of each line, with its number of ``copies``.  Only hashes
+    are grouped; the texts of lines stay where they are."""
+    mark = F.xxhash64("doc", "version", "place")
+    repeated, _ = bounded(lines.groupBy("node").agg(F.count(F.lit(1)).alias("copies"),
+                                                    F.min(mark).alias("first"))
+                          .where("copies > 1"))
+    return (lines.join(repeated, "node", "left").where(F.col("first").isNull()
+                                                       | (F.col("first") == mark))
+            .select("node", "line", F.coalesce("copies", F.lit(1)).alias("copies")))
 
 
 def _word_pairs(line: Column, together: int) -> Column:
@@ -72,7 +88,7 @@ def _edits(words: Column, similarity: float) -> Column:
 
 def line_keys(lines: DataFrame, similarity: float) -> DataFrame:
     """Each distinct line: ``node``, ``rank`` (the more copies, the lower),
-    ``size`` in words, ``letters`` and ``keys``."""
+    ``size`` in words and ``keys``."""
     # Below one half, a line may have no pair of words left in common.
     together = 2 if similarity >= 0.5 else 1
     share = SAMPLE_LINES / max(1, lines.count())
@@ -85,23 +101,48 @@ def line_keys(lines: DataFrame, similarity: float) -> DataFrame:
     last = F.expr(f"transform(pairs, p -> if(p in ({', '.join(str(r['pair']) for r in frequent)}),"
                   " p | shiftleft(1L, 62), p))") if frequent else F.col("pairs")
     longest = F.floor(F.col("size") / similarity + 1e-9)
-    return (lines.groupBy("node", "line").agg((-F.count(F.lit(1))).alias("rank"))
-            .select("node", "rank", _word_letters(F.col("line")).alias("letters"),
+    return (_distinct_lines(lines)
+            .select("node", (-F.col("copies")).alias("rank"),
+                    _n_words(F.col("line")).alias("size"),
                     _word_pairs(F.col("line"), together).alias("pairs"))
-            .withColumn("size", F.length("letters"))
-            .select("node", "rank", "size", "letters", F.array_distinct(F.slice(
+            .select("node", "rank", "size", F.array_distinct(F.slice(
                 F.sort_array(last), 1, together * _edits(longest, similarity) + 1)).alias("keys")))
 
 
+def _shared_keys(signed: DataFrame) -> DataFrame:
+    """The keys of all lines (``node``, ``rank``, ``size``, ``bucket``) without
+    most of those that only one line has.
+
+    Most keys occur once and need no shuffle with their lines.  Their counts, by
+    a short hash, leave a small table of bits, which is broadcast.  Where hashes
+    meet, a single key stays, which does no harm; a shared one is never lost.
+    """
+    keys = signed.select("node", "rank", "size", F.explode("keys").alias("bucket"))
+    short = F.hash("bucket")
+    shared = stored(keys.groupBy(short.alias("short")).count().where("count > 1").select("short"))
+    n_words = min(max(1, shared.count() // 8), broadcast_row_limit(signed.sparkSession))
+
+    def word(of: Column) -> Column:
+        return F.pmod(F.shiftright(of, 6), F.lit(n_words))
+
+    bits = (shared.groupBy(word(F.col("short")).alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, short & 63))").alias("bits")))
+    return (keys.withColumn("word", word(short)).join(F.broadcast(bits), "word")
+            .where("getbit(bits, hash(bucket) & 63) = 1")
+            .select("node", "rank", "size", "bucket"))
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                   similarity: float = SIMILARITY) -> DataFrame:
+                   similarity: float = SIMILARITY,
+                   least_words: int = LEAST_WORDS) -> DataFrame:
     """Places of the lines to remove: (``doc``, ``version``, ``places``)."""
-    lines = stored(_occurrences(docs, key, text))
+    lines = stored(_occurrences(docs, key, text, least_words))
     signed = stored(line_keys(lines, similarity))
 
     def prepare(nodes: DataFrame) -> Compare:
         few, _ = bounded(nodes)  # broadcast if its checked size allows, else shuffled
-        needed = materialize(signed.select("node", "letters").join(few, "node", "left_semi"))
+        needed = materialize(lines.select("node", "line").join(few, "node", "left_semi").distinct()
+                             .select("node", _word_letters(F.col("line")).alias("letters")))
         pivots = needed.select(*[F.col(c).alias(f"pivot_{c}") for c in needed.columns])
         letters, others = F.col("letters"), F.col("pivot_letters")
         allowed = _edits(F.greatest(F.length(letters), F.length(others)), similarity)
@@ -114,11 +155,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
         return alike
 
-    keys = signed.select("node", "rank", "size", F.explode("keys").alias("bucket"))
-    roots = alike_classes(keys, prepare, similarity)
+    roots = alike_classes(_shared_keys(signed), prepare, similarity)
 
     # Only lines with copies or alike lines take part from here on.
-    groups, _ = bounded(signed.where("rank < -1").select("node").join(roots, "node", "full")
+    groups, _ = bounded(signed.where("rank < -1").select("node").distinct().join(roots, "node", "full")
                         .select("node", F.coalesce("root", "node").alias("root")))
     places = materialize(lines.join(groups, "node").select("root", "doc", "version", "place"))
     at = F.struct("doc", "version", "place")
@@ -132,16 +172,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                          removed: str = "n_removed", similarity: float = SIMILARITY) -> DataFrame:
+                          removed: str = "n_removed", similarity: float = SIMILARITY,
+                          least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text`` and their number in
     the new column ``removed``.
 
     The first occurrence is the one with the smallest key, then the smallest
-    place.  Lines of fewer than five words always stay: they are too short to
-    tell a copy from chance.  A null text stays null.  Rows equal in key and
+    place.  Lines without words always stay, as do those of fewer than
+    ``least_words``, which spares lines that recur by their nature, such as
+    closing brackets in code.  A null text stays null.  Rows equal in key and
     text are one document and keep the same lines.
     """
-    places = repeated_lines(docs, key, text, similarity)
+    places = repeated_lines(docs, key, text, similarity, least_words)
     names = [fresh_name(docs, c) for c in ("doc", "version", "places")]
     places = places.toDF(*names)
     doc, version, at = (F.col(c) for c in names)
