@@ -1,10 +1,11 @@
 """Fuzzy line deduplication: one occurrence of each group of alike lines stays.
 
 1. Lines are normalised (case, punctuation, spacing) and exact copies counted.
-2. A changed word alters two pairs of neighbouring words.  So of two lines within
-   d edits of each other, each has at most 2 d pairs that the other lacks, and in
-   any common order of all pairs, the first 2 d + 1 pairs of both lines have one
-   in common.  Those are the keys of a line; rare pairs come first.
+2. A changed word alters three runs of three neighbouring words.  So if a line of
+   n words is within a fifth of them of another line, it has at most 3 n / 5 runs
+   that the other lacks, and in any common order of all runs, the first
+   3 n / 5 + 1 of both lines have one in common.  Those are the keys of a line;
+   frequent runs come last.
 3. Lines with a common key are candidates, verified by the edit distance between
    their words.
 4. Of every connected group of lines, the first occurrence stays.
@@ -25,7 +26,7 @@ from domusflow.settings import broadcast_row_limit
 LEAST_WORDS = 1
 SIMILARITY = 0.8
 SAMPLE_LINES = 20_000
-FREQUENT_PAIRS = 5000
+FREQUENT_RUNS = 5000
 
 
 def normalised(text: Column) -> Column:
@@ -69,16 +70,18 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
             .select("node", "line", F.coalesce("copies", F.lit(1)).alias("copies")))
 
 
-def _word_pairs(line: Column, together: int) -> Column:
-    """A number for each pair of neighbouring words, with the line's ends as
-    words (or for each word, if ``together`` is 1).  Pairs of many letters, which
-    are rare in any language, have low numbers."""
-    words = F.split(line, " ")
-    first = F.concat(F.array(F.lit("")), words) if together == 2 else words
-    second = F.concat(words, F.array(F.lit(""))) if together == 2 else words
-    return F.zip_with(first, second, lambda a, b: F.shiftleft(
-        63 - F.least(F.lit(63), F.length(a) + F.length(b)).cast("long"), 56)
-        .bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 8)))
+def _with_runs(lines: DataFrame, together: int) -> DataFrame:
+    """``lines`` with ``runs``: a number below 2^62 for each run of ``together``
+    neighbouring words, with blank words beyond both ends of the line."""
+    blanks = F.lit(" " * (together - 1))
+    words = F.split(F.concat(blanks, "line", blanks), " ")
+    n_runs = F.size("words") - (together - 1)
+    runs = F.transform(F.slice("words", 1, n_runs), lambda w: F.xxhash64(w))
+    for i in range(1, together):
+        runs = F.zip_with(runs, F.slice("words", i + 1, n_runs), lambda h, w: F.xxhash64(h, w))
+    return (lines.withColumn("words", words)
+            .withColumn("runs", F.transform(runs, lambda h: F.shiftrightunsigned(h, 2)))
+            .drop("words"))
 
 
 def _edits(words: Column, similarity: float) -> Column:
@@ -89,24 +92,26 @@ def _edits(words: Column, similarity: float) -> Column:
 def line_keys(lines: DataFrame, similarity: float) -> DataFrame:
     """Each distinct line: ``node``, ``rank`` (the more copies, the lower),
     ``size`` in words and ``keys``."""
-    # Below one half, a line may have no pair of words left in common.
-    together = 2 if similarity >= 0.5 else 1
+    # Alike lines must have a run in common, also if every edit is a new word
+    # in the middle of other runs.
+    together = 3 if similarity >= 0.7 else 2 if similarity >= 0.5 else 1
     share = SAMPLE_LINES / max(1, lines.count())
     sample = lines.where(F.xxhash64("node") / 2.0 ** 64 + 0.5 < share).dropDuplicates(["node"])
-    frequent = (sample.select(F.explode(_word_pairs(F.col("line"), together)).alias("pair"))
-                .groupBy("pair").count().where("count > 2")
-                .orderBy(F.desc("count"), "pair").limit(FREQUENT_PAIRS).collect())
+    frequent = (_with_runs(sample, together).select(F.explode("runs").alias("run"))
+                .groupBy("run").count().where("count > 2")
+                .orderBy(F.desc("count"), "run").limit(FREQUENT_RUNS).collect())
     # The order only decides how many candidates there are, not which alike
-    # lines are found: frequent pairs of words go last.
-    last = F.expr(f"transform(pairs, p -> if(p in ({', '.join(str(r['pair']) for r in frequent)}),"
-                  " p | shiftleft(1L, 62), p))") if frequent else F.col("pairs")
-    longest = F.floor(F.col("size") / similarity + 1e-9)
-    return (_distinct_lines(lines)
+    # lines are found: frequent runs of words go last.
+    last = F.expr(f"transform(runs, r -> if(r in ({', '.join(str(r['run']) for r in frequent)}),"
+                  " r | shiftleft(1L, 62), r))") if frequent else F.col("runs")
+    # An edit that makes the other line longer breaks one run less of this one,
+    # so a line's own length bounds what the other can lack.
+    lacking = F.floor(F.col("size") * (together * (1 - similarity)) + 1e-9).cast("int")
+    return (_with_runs(_distinct_lines(lines), together)
             .select("node", (-F.col("copies")).alias("rank"),
-                    _n_words(F.col("line")).alias("size"),
-                    _word_pairs(F.col("line"), together).alias("pairs"))
+                    _n_words(F.col("line")).alias("size"), last.alias("runs"))
             .select("node", "rank", "size", F.array_distinct(F.slice(
-                F.sort_array(last), 1, together * _edits(longest, similarity) + 1)).alias("keys")))
+                F.sort_array("runs"), 1, lacking + 1)).alias("keys")))
 
 
 def _shared_keys(signed: DataFrame) -> DataFrame:
