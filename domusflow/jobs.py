@@ -20,7 +20,7 @@ from domusflow.functions import listing as L
 from domusflow.functions.text import trimmed
 from domusflow.operators.joins import materialize
 from domusflow.operators.keys import assign_dense_keys
-from domusflow.plans import history, pricing, relistings
+from domusflow.plans import comparables, history, price_index, pricing, relistings
 from domusflow.plans import monitoring as M
 from domusflow.plans import quality as Q
 from domusflow.plans import refresh as R
@@ -597,3 +597,13 @@ def estimate_listing_prices(spark: SparkSession, root: str) -> DataFrame:
 def find_relisted_properties(spark: SparkSession, root: str) -> DataFrame:
     """Listings that advertise the same home under different ids."""
     return relistings.relisted_properties(_current_silver(spark, root, with_sources=True))
+
+
+def market_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's monthly asking prices for a constant mix of homes."""
+    return price_index.market_price_index(_current_silver(spark, root, with_sources=True))
+
+
+def comparable_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The five most similar homes with an asking price for every listing."""
+    return comparables.comparable_listings(_current_silver(spark, root, with_sources=True))

@@ -7,12 +7,15 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from domusflow import jobs
 from domusflow.operators.components import connected_groups
+from domusflow.plans.comparables import comparable_listings
 from domusflow.plans.history import VALUES, listing_history
+from domusflow.plans.price_index import market_price_index
 from domusflow.plans.pricing import estimate_prices
 from domusflow.plans.relistings import relisted_properties
 from domusflow.plans.silver import SURVIVOR_ORDER
@@ -98,6 +101,80 @@ def test_estimates_without_prices_or_attributes(spark):
     assert estimate_prices(stored_silver(spark, [])).count() == 0
 
 
+def test_price_index_is_that_of_a_regression_on_all_listings(spark):
+    rng = random.Random(8)
+    own = {f"{c}__source": "own" for c in AUDITED_COLUMNS}
+
+    def home(country, city, month, **changed):
+        return own | {"country": country, "city": city, "property_type": rng.choice(["house", "loft"]),
+                      "listing_date": dt.date(2023 + month // 12, month % 12 + 1, rng.randint(1, 28)),
+                      "price_per_m2": rng.uniform(500, 9000)} | changed
+
+    # Rome was on offer in the first months and Turin in the last ones only.
+    rows = [home("France", rng.choice("abcde"), rng.randint(0, 17)) for _ in range(300)]
+    rows += [home("Italy", "Rome", m) for m in (0, 1, 1, 2, 2, 0) for _ in range(5)]
+    rows += [home("Italy", "Turin", m) for m in (7, 8, 8)] + [home("Spain", "Madrid", 3)]
+    n = len(rows)
+    rows += [home("France", "a", 30, price__source="global"), home("France", None, 30),
+             home("France", "a", 30, price_per_m2=None), home("France", "a", 30, price_per_m2=0.0),
+             home("France", "a", 30, price_per_m2=float("nan"))]
+    rows = [r | {"listing_id": i} for i, r in enumerate(rows)]
+
+    def indices(listings):
+        got = market_price_index(stored_silver(spark, listings)).collect()
+        return {(r["country"], r["month"]): (r["listings"], r["price_index"]) for r in got}
+
+    got = indices(rows)
+    first_day = [r["listing_date"].replace(day=1) for r in rows]
+    assert {k: v[0] for k, v in got.items()} == {
+        k: sum((r["country"], day) == k for r, day in zip(rows[:n], first_day))
+        for k in {(r["country"], day) for r, day in zip(rows[:n], first_day)}}
+    french = [(r, day) for r, day in zip(rows[:n], first_day) if r["country"] == "France"]
+    months = sorted({day for _, day in french})
+    segments = sorted({(r["city"], r["property_type"]) for r, _ in french})
+    x = np.array([[day == m for m in months[1:]] + [(r["city"], r["property_type"]) == s for s in segments]
+                  for r, day in french], float)
+    effects = np.linalg.lstsq(x, np.log([r["price_per_m2"] for r, _ in french]), rcond=None)[0]
+    for month, effect in zip(months, [0.0, *effects]):
+        assert got["France", month][1] == pytest.approx(100 * math.exp(effect), rel=1e-9)
+    assert got["Spain", dt.date(2023, 4, 1)] == (1, 100.0)
+    assert got["Italy", dt.date(2023, 1, 1)][1] == 100.0
+    assert got["Italy", dt.date(2023, 8, 1)][1] is got["Italy", dt.date(2023, 9, 1)][1] is None
+    dearer = [r | {"price_per_m2": r["price_per_m2"] * 7} if r["price_per_m2"] and
+              (r["city"], r["property_type"]) == ("b", "loft") else r for r in rows]
+    assert all(v[1] == pytest.approx(got[k][1], rel=1e-9) for k, v in indices(dearer).items() if v[1])
+    assert indices([]) == {}
+
+
+def test_comparables_are_those_of_comparing_all(spark):
+    rng, nan, inf = random.Random(12), float("nan"), float("inf")
+    rows = [{"listing_id": i, "country": "France", "price": float(rng.randint(1000, 9000)),
+             "city": rng.choice(["Paris"] * 20 + ["Lyon", "Nice", None]),
+             "property_type": rng.choice(["house", "house", "loft"]),
+             "surface_m2": rng.choice([None, nan, inf, 50.0, 50.0] + [rng.randint(20, 90) / 2] * 9),
+             "year_built": rng.choice([None, nan, 1990.0, 1990.0, float(rng.randint(1980, 2000))]),
+             "price__source": rng.choice(["own", "own", "global"])} for i in range(500)]
+    rows += [{"listing_id": 900 + i, "country": "Italy", "city": "Rome", "property_type": "loft",
+              "surface_m2": s, "price": 5000.0, "price__source": "own"}
+             for i, s in enumerate([nan, None, inf, 40.0])]
+
+    def apart(a, b):
+        distance = nan if a is None or b is None else abs(a - b)
+        return (math.isnan(distance), 0 if math.isnan(distance) else distance)
+
+    expected = []
+    for r in rows:
+        market = [o for o in rows if o is not r and o["price__source"] == "own" and r["city"] and all(
+            o[c] == r[c] for c in ("country", "city", "property_type"))]
+        market.sort(key=lambda o: (apart(o["surface_m2"], r["surface_m2"]),
+                                   apart(o.get("year_built"), r.get("year_built")), o["listing_id"]))
+        expected += [(r["listing_id"], i + 1, o["listing_id"], o["price"])
+                     for i, o in enumerate(market[:5])]
+    got = comparable_listings(stored_silver(spark, rows)).collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+    assert comparable_listings(stored_silver(spark, [])).count() == 0
+
+
 def test_planted_relistings_are_found(spark):
     rng, rows = random.Random(4), []
     own = {f"{c}__source": "own" for c in AUDITED_COLUMNS}
