@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from domusflow.llm.tables import materialize
+from domusflow.llm.tables import materialize, stored
 from domusflow.settings import broadcast_row_limit
 
 LENGTH = 100
@@ -169,9 +169,9 @@ def _kept(text: str | None, spans: np.ndarray | None) -> tuple[int, int, int, by
 def _listed(rows: DataFrame, size: Column) -> DataFrame:
     """Stored lists by document, marked for broadcast if the checked number of
     items in all of them allows."""
-    stored = materialize(rows)
-    n = stored.agg(F.sum(size)).first()[0] or 0
-    return F.broadcast(stored) if n <= broadcast_row_limit(rows.sparkSession) else stored
+    lists = materialize(rows)
+    n = lists.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(lists) if n <= broadcast_row_limit(rows.sparkSession) else lists
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -210,16 +210,33 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                    .mapInPandas(_spans_of, "doc long, spans array<long>"), F.size("spans"))
 
 
+def _in_order(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Documents as (``id``, ``doc``, ``text``), where ``doc`` differs between rows
+    and follows the order of their keys.  Keys serve as they are unless some are
+    missing or repeated; then the rows are numbered and stored."""
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    unfit = rows.groupBy("id").count().where("count > 1 or id is null")
+    if unfit.isEmpty():
+        return rows.withColumn("doc", F.col("id").cast("long"))
+    # The random part lets the rows of a frequent key lie in several partitions.
+    order = [F.col("id").asc_nulls_last(), F.col("chance")]
+    return stored(rows.withColumn("chance", F.rand(1)).repartitionByRange(*order)
+                  .sortWithinPartitions(*order)
+                  .select("id", "text", F.monotonically_increasing_id().alias("doc")))
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    keep_bytes: bool = True) -> DataFrame:
     """One row per document: its key, ``n_bytes``, ``n_removed``, ``n_spans``
     (removed stretches), ``kept_sha256`` and, if ``keep_bytes``, ``kept``: the
     remaining UTF-8 bytes, which may begin or end within a letter.
 
-    Keys must be whole numbers, different and not null.  Null texts count as
-    empty, and texts shorter than 100 bytes lose nothing.
+    Keys are whole numbers.  Of rows with the same key, any may count as the
+    earlier one; rows without a key come last.  Null texts count as empty, and
+    texts shorter than 100 bytes lose nothing.
     """
-    found = repeated_spans(docs, key, text)
+    rows = _in_order(docs, key, text)
+    found = repeated_spans(rows, "doc", "text")
     schema = StructType([StructField(key, docs.schema[key].dataType)] + [
         StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
         + [StructField("kept_sha256", StringType())])
@@ -228,12 +245,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc, value, spans in zip(batch["doc"], batch["text"], batch["spans"]):
+            results = []
+            for value, spans in zip(batch["text"], batch["spans"]):
                 *counts, kept = _kept(value, spans)
-                row = (doc, *counts, hashlib.sha256(kept).hexdigest())
-                rows.append((*row, kept) if keep_bytes else row)
-            yield pd.DataFrame(rows, columns=schema.names)
+                row = (*counts, hashlib.sha256(kept).hexdigest())
+                results.append((*row, kept) if keep_bytes else row)
+            result = pd.DataFrame(results, columns=schema.names[1:])
+            result.insert(0, key, batch["id"].to_numpy())
+            yield result
 
-    return (docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-            .join(found, "doc", "left").mapInPandas(cut, schema))
+    return rows.join(found, "doc", "left").mapInPandas(cut, schema)

@@ -49,5 +49,16 @@ def test_text_longer_than_a_piece(spark):
     assert got == {1: part.encode(), 2: b"xy"}
 
 
+def test_repeated_and_missing_keys_keep_one_text(spark):
+    rng = random.Random(10)
+    one, other, last = ("".join(rng.choice("abcdefgh ") for _ in range(500)) for _ in range(3))
+    docs = [(7, one), (7, one), (7, other), (3, "short"), (3, "short"), (9, one + other),
+            (None, last), (None, last), (None, other)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = sorted(((r["doc_id"] or 99, bytes(r["kept"]).decode()) for r in remove_repeats(df).collect()))
+    assert got == sorted([(7, one), (7, ""), (7, other), (3, "short"), (3, "short"), (9, ""),
+                          (99, last), (99, ""), (99, "")])
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
