@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from domusflow import jobs
 from domusflow.operators.components import connected_groups
-from domusflow.plans.comparables import comparable_listings
+from domusflow.plans.comparables import _shelves_to_search, comparable_listings
 from domusflow.plans.history import VALUES, listing_history
 from domusflow.plans.price_index import market_price_index
 from domusflow.plans.pricing import estimate_prices
@@ -175,6 +175,17 @@ def test_comparables_are_those_of_comparing_all(spark):
     assert comparable_listings(stored_silver(spark, [])).count() == 0
 
 
+def test_comparables_are_sought_no_further_than_needed(spark):
+    """Many homes on offer at 50 m2, few at other surfaces."""
+    homes = [(1, 50.0, True)] * 8 + [(1, float(s), True) for s in range(51, 80)] + [(1, 90.0, False)]
+    df = spark.createDataFrame(homes, "market long, surface double, priced boolean")
+    shelves = {r["surface"]: sorted(r["shelves"]) for r in _shelves_to_search(df).collect()}
+    assert shelves[50.0] == [50.0]
+    assert shelves[51.0] == [50.0, 51.0, 52.0]
+    assert shelves[65.0] == [62.0, 63.0, 64.0, 65.0, 66.0, 67.0, 68.0]
+    assert shelves[90.0] == [float(s) for s in range(74, 80)]
+
+
 def test_planted_relistings_are_found(spark):
     rng, rows = random.Random(4), []
     own = {f"{c}__source": "own" for c in AUDITED_COLUMNS}
