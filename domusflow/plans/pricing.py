@@ -1,9 +1,10 @@
 """Market prices estimated from attributes, never from a listing's own price.
 
 The listings are dealt to folds by id.  Prices are modelled on a logarithmic scale
-by a ridge regression on the attributes plus an effect of the city.  Both come from
-sums that are taken once per city and fold; a fold's model uses the sums of all
-other folds, so no price takes part in its own estimate, by way of the city neither.
+by a ridge regression on the attributes plus an effect of the city.  The regression
+comes from sums per fold, the effects from fewer sums per city and fold; a fold's model
+uses the sums of all other folds, so no price takes part in its own estimate, by way of
+the city neither.
 """
 
 from __future__ import annotations
@@ -40,11 +41,13 @@ def attributes() -> list[Column]:
               for t in PROPERTY_TYPES]]
 
 
-def fold_models(sums: DataFrame, size: int) -> list[list[float]]:
+def fold_models(priced: DataFrame, names: list[str]) -> list[list[float]]:
     """The regression of each fold from the sums of the others."""
-    moments = [F.sum(F.col("xx")[i]).alias(f"m{i}") for i in range(size * (size + 1))]
+    size = len(names)
+    # Row i of the moments: x_i times every attribute, then times the price.
+    moments = [F.sum(F.col(a) * F.col(b)) for a in names for b in [*names, "y"]]
     total = np.zeros((FOLDS, size, size + 1))
-    for row in sums.groupBy("fold").agg(*moments).collect():  # one row per fold
+    for row in priced.groupBy("fold").agg(*moments).collect():  # one row per fold
         total[row["fold"]] = np.reshape(row[1:], (size, size + 1))
     models = []
     for others in total.sum(0) - total:
@@ -68,10 +71,10 @@ def estimate_prices(silver: DataFrame) -> DataFrame:
         *[c.alias(f"x{i}") for i, c in enumerate(x)])
     names = [f"x{i}" for i in range(size)]
     priced = rows.where(F.col("asking_price") > 0).withColumn("y", F.ln("asking_price"))
-    # Row i of the moments: x_i times every attribute, then times the price.
-    sums = materialize(priced.groupBy("city", "fold").agg(F.array(*[
-        F.sum(F.col(a) * F.col(b)) for a in names for b in [*names, "y"]]).alias("xx")))
-    models = F.array(*[F.array(*map(F.lit, m)) for m in fold_models(sums, size)])
+    models = F.array(*[F.array(*map(F.lit, m)) for m in fold_models(priced, names)])
+    # A city's effect needs only the sums of its attributes and prices, not their products.
+    sums = materialize(priced.groupBy("city", "fold").agg(
+        F.array(*[F.sum(c) for c in [*names, "y"]]).alias("x")))
 
     def predicted(fold: Column, values: list[Column]) -> Column:
         return sum((v * models[fold][i] for i, v in enumerate(values)), F.lit(0.0))
@@ -79,9 +82,9 @@ def estimate_prices(silver: DataFrame) -> DataFrame:
     # What a city's prices in the other folds exceed the fold's model by.
     fold = F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1)))
     others = sums.withColumnRenamed("fold", "of").withColumn("fold", fold).where("of != fold")
-    excess = F.col("xx")[size] - predicted(F.col("fold"), [F.col("xx")[i] for i in range(size)])
+    excess = F.col("x")[size] - predicted(F.col("fold"), [F.col("x")[i] for i in range(size)])
     cities = others.groupBy("city", "fold").agg(
-        (F.sum(excess) / (F.sum(F.col("xx")[0]) + CITY_PRIOR)).alias("effect"))
+        (F.sum(excess) / (F.sum(F.col("x")[0]) + CITY_PRIOR)).alias("effect"))
 
     low, high = (F.lit(v) for v in ESTIMATE_RANGE)
     log_price = predicted(F.col("fold"), [F.col(n) for n in names]) + F.coalesce("effect", F.lit(0.0))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from domusflow import jobs
 from domusflow.operators.components import connected_groups
+from domusflow.plans import pricing
 from domusflow.plans.comparables import _shelves_to_search, comparable_listings
 from domusflow.plans.history import VALUES, listing_history
 from domusflow.plans.price_index import market_price_index
@@ -146,6 +147,16 @@ def test_price_index_is_that_of_a_regression_on_all_listings(spark):
     assert indices([]) == {}
 
 
+def test_price_estimates_keep_one_sum_an_attribute_for_each_city(spark, monkeypatch):
+    """Products of attributes are summed per fold only: there may be many cities."""
+    kept = []
+    monkeypatch.setattr(pricing, "materialize", lambda df: kept.append(df) or df)
+    own = {"price__source": "own", "property_type": "house", "surface_m2": 50.0}
+    rows = [own | {"listing_id": i, "city": f"c{i % 7}", "price": 1000.0 + i} for i in range(50)]
+    assert estimate_prices(stored_silver(spark, rows)).count() == 50
+    assert {len(r["x"]) for r in kept[0].collect()} == {len(pricing.attributes()) + 1}
+
+
 def test_comparables_are_those_of_comparing_all(spark):
     rng, nan, inf = random.Random(12), float("nan"), float("inf")
     rows = [{"listing_id": i, "country": "France", "price": float(rng.randint(1000, 9000)),
