@@ -15,7 +15,7 @@ from domusflow import jobs
 from domusflow.operators.components import connected_groups
 from domusflow.plans import pricing
 from domusflow.plans.comparables import _shelves_to_search, comparable_listings
-from domusflow.plans.history import VALUES, listing_history
+from domusflow.plans.history import VALUES, _digest, listing_history
 from domusflow.plans.price_index import market_price_index
 from domusflow.plans.pricing import estimate_prices
 from domusflow.plans.relistings import relisted_properties
@@ -147,6 +147,13 @@ def test_price_index_is_that_of_a_regression_on_all_listings(spark):
     assert indices([]) == {}
 
 
+def test_digests_tell_rows_apart_by_the_places_of_their_nulls(spark):
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("a", "a", None), ("a", None, None), (None, None, None),
+            ("a", None, 1.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    assert df.select(_digest(df.columns)).distinct().count() == len(set(rows))
+
+
 def test_price_estimates_keep_one_sum_an_attribute_for_each_city(spark, monkeypatch):
     """Products of attributes are summed per fold only: there may be many cities."""
     kept = []
