@@ -24,13 +24,17 @@ from domusflow.sources.run_log import LOAD, RunLog
 from domusflow.sources.tables import ListingSource
 from domusflow.sources.warehouse import PUBLISHED, Build, Warehouse
 
+BATCH_SIZE = 2**30  # bytes
+
 
 def start_feed_stream(warehouse: Warehouse, landing_path: str, checkpoint_path: str,
                       max_files_per_trigger: int | None = None,
                       available_now: bool = False,
                       processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest stream; ``available_now`` processes what has landed
-    and stops, otherwise it runs every ``processing_time``."""
+    and stops, otherwise it runs every ``processing_time``.  A batch takes
+    ``BATCH_SIZE`` of landed files, however many they are, unless their number is
+    limited: every batch has its own jobs, which small batches mostly wait for."""
     stream = hashlib.sha1(checkpoint_path.rstrip("/").encode()).hexdigest()[:12]
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -41,6 +45,8 @@ def start_feed_stream(warehouse: Warehouse, landing_path: str, checkpoint_path:
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_SIZE)
     writer = (reader.parquet(landing_path).writeStream.foreachBatch(load)
               .option("checkpointLocation", checkpoint_path))
     if available_now:

@@ -6,9 +6,11 @@ import datetime as dt
 import tempfile
 
 from domusflow.plans import refresh as R
-from domusflow.sources.bronze import load_lines, read_feed_listings, read_quarantine
+from domusflow.sources.bronze import (load_lines, loaded_files, read_feed_listings,
+                                      read_quarantine)
 from domusflow.sources.tables import ListingSource
 from domusflow.sources.warehouse import Warehouse
+from domusflow.streaming import feed_stream
 from domusflow.streaming.feed_stream import refresh_from_stream, start_feed_stream
 
 # Made-up export lines, three files.
@@ -47,6 +49,18 @@ def test_stream_restarts_append_each_line_once(spark):
         ("in/a.csv", 2, "bad_listing_id"), ("in/c.csv", 2, "field_count")]
 
 
+def test_batches_are_measured_by_size_not_by_files(spark, monkeypatch):
+    for size, batches in ((2**30, 1), (1, 3)):
+        monkeypatch.setattr(feed_stream, "BATCH_SIZE", size)
+        run = tempfile.mkdtemp(prefix="stream-test-")
+        for name in FILES:
+            _land(spark, f"{run}/landing/{name}", [name])
+        warehouse = Warehouse(spark, run)
+        start_feed_stream(warehouse, f"{run}/landing", f"{run}/checkpoint",
+                          available_now=True).awaitTermination()
+        assert loaded_files(warehouse).select("ingest").distinct().count() == batches
+
+
 def test_streamed_and_batch_refreshes_publish_the_same_silver(spark, data_dir):
     as_of, source = dt.date(2026, 7, 1), ListingSource(spark, f"{data_dir}/sf0.001")
     run = tempfile.mkdtemp(prefix="stream-test-")
