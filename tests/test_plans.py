@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 from domusflow import jobs
+from domusflow.plans import silver as silver_plan
 from domusflow.plans.silver import build_silver
 from domusflow.settings import BROADCAST_ROWS_KEY
 from domusflow.sources.tables import ListingSource
@@ -69,6 +70,28 @@ def test_survivor_and_modes_aggregate_before_the_shuffle(spark, data_dir):
     assert "partial_min" in plan
 
 
+def test_records_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(silver_plan, "ROWS_PER_TASK", 100)
+    rows = silver_plan.dealt_evenly(spark.range(5000).coalesce(1))
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 200
+
+
+def test_the_jvm_compiles_every_step_of_silver(spark, data_dir, capsys):
+    """Methods of more than 8000 bytes are only interpreted, row by row."""
+    src = ListingSource(spark, f"{data_dir}/sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        build_silver(src.listing_raw, src.city_lookup, src.type_bounds, dt.date(2026, 7, 1),
+                     with_sources=True).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_one_id_holding_a_third_of_the_rows(spark):
     from pyspark.sql import functions as F
 
